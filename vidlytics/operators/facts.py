@@ -263,9 +263,17 @@ LEFT JOIN accounts a ON s.account_id = a.account_id
 LOAD_DAILY_FACTS_SQL = f"SELECT {', '.join(DAILY_COLUMNS)} FROM ({DAILY_FACTS_SQL})"
 
 
+def with_cte(name: str, sql: str, body: str) -> str:
+    """Prefix ``body`` with the common table ``name AS (sql)``, merging a leading WITH."""
+    text = body.lstrip()
+    if text[:4].upper() == "WITH":
+        return f"WITH {name} AS ({sql}),\n{text[4:]}"
+    return f"WITH {name} AS ({sql})\n{text}"
+
+
 def with_daily_cte(body: str) -> str:
     """Wrap a report's SQL so that ``d`` names the daily fact table."""
-    return f"WITH d AS ({DAILY_FACTS_SQL})\n{body}"
+    return with_cte("d", DAILY_FACTS_SQL, body)
 
 
 # --- published star ---------------------------------------------------------
@@ -384,7 +392,7 @@ FROM d f JOIN dim ON f.video_id = dim.video_id
 
 def with_star_cte(body: str) -> str:
     """Wrap a report's SQL so that ``s`` names the star (facts with dimension columns)."""
-    return f"WITH s AS ({STAR_SQL})\n{body}"
+    return with_cte("s", STAR_SQL, body)
 
 
 def assign_category(daily: DataFrame, accounts: DataFrame, default: str = "other") -> DataFrame:

@@ -53,3 +53,11 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
         return picked
     one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
     return one.join(picked, ["_g"], "left").select("median")
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (totals, medians) to every row of ``df``.
+
+    The single row is broadcast, so this is a map-side attach, not a pair product.
+    """
+    return df.join(F.broadcast(one_row), how="cross")

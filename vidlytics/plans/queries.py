@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlytics.operators import catalog as cat
+from vidlytics.operators import channels as ch
+from vidlytics.operators import rankings as rk
 from vidlytics.operators import reports as rp
+from vidlytics.operators import star_reports as sr
+from vidlytics.operators import trends as tr
 from vidlytics.plans.inputs import AS_OF, catalog_table, daily_table, daily_wide, star_table
 from vidlytics.sources.tables import Tables
 
@@ -38,3 +42,203 @@ def load_daily_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_funnel(spark: SparkSession, root: str) -> DataFrame:
     return rp.engagement_funnel(daily_table(_t(spark, root)))
+
+
+def _d(spark: SparkSession, root: str) -> DataFrame:
+    return daily_table(_t(spark, root))
+
+
+def _s(spark: SparkSession, root: str) -> DataFrame:
+    return star_table(_t(spark, root))
+
+
+def funnel_stages(spark, root):
+    return rp.funnel_stages(_d(spark, root))
+
+
+def funnel_dropoff(spark, root):
+    return rp.funnel_dropoff(_d(spark, root))
+
+
+def executive_kpis(spark, root):
+    return rp.executive_kpis(_d(spark, root), as_of=AS_OF)
+
+
+def volume_trend(spark, root):
+    return rp.volume_trend(_d(spark, root))
+
+
+def quality_scorecard(spark, root):
+    return rp.quality_scorecard(_d(spark, root))
+
+
+def duration_buckets(spark, root):
+    return rp.duration_buckets(_d(spark, root))
+
+
+def duration_sweet_spot(spark, root):
+    return rp.duration_sweet_spot(_d(spark, root))
+
+
+def channel_performance(spark, root):
+    return rp.channel_performance(_d(spark, root))
+
+
+def device_mix_engagement(spark, root):
+    return rp.device_mix_engagement(_d(spark, root))
+
+
+def content_type_performance(spark, root):
+    return rp.content_type_performance(_d(spark, root))
+
+
+def country_performance(spark, root):
+    return rp.country_performance(_d(spark, root))
+
+
+def day_of_week_pattern(spark, root):
+    return rp.day_of_week_pattern(_d(spark, root))
+
+
+def monthly_seasonality(spark, root):
+    return rp.monthly_seasonality(_d(spark, root))
+
+
+def stale_content(spark, root):
+    return rp.stale_content(_d(spark, root), as_of=AS_OF)
+
+
+def stale_summary(spark, root):
+    return rp.stale_summary(rp.stale_content(_d(spark, root), as_of=AS_OF))
+
+
+def content_age_distribution(spark, root):
+    return rp.content_age_distribution(_d(spark, root), as_of=AS_OF)
+
+
+# --- rankings ---------------------------------------------------------------------------
+
+
+def top_by_views(spark, root):
+    return rk.top_by_views(_d(spark, root))
+
+
+def top_by_engagement(spark, root):
+    return rk.top_by_engagement(_d(spark, root))
+
+
+def problem_videos(spark, root):
+    return rk.problem_videos(_d(spark, root))
+
+
+def hidden_gems(spark, root):
+    return rk.hidden_gems(_d(spark, root))
+
+
+def lowest_play_rate(spark, root):
+    return rk.lowest_play_rate(_d(spark, root))
+
+
+def trending_videos(spark, root):
+    return rk.trending_videos(_d(spark, root), as_of="2025-12-31")
+
+
+def recent_performers(spark, root):
+    return rk.recent_performers(_d(spark, root), as_of=AS_OF)
+
+
+# --- trends -------------------------------------------------------------------------------
+
+
+def year_over_year(spark, root):
+    return tr.year_over_year(_d(spark, root), as_of=AS_OF)
+
+
+def channel_year_over_year(spark, root):
+    return tr.channel_year_over_year(_d(spark, root), as_of=AS_OF)
+
+
+def growth_trend(spark, root):
+    return tr.growth_trend(_d(spark, root), as_of=AS_OF)
+
+
+def quality_trend(spark, root):
+    return tr.quality_trend(_d(spark, root), as_of=AS_OF)
+
+
+def trend_momentum(spark, root):
+    return tr.trend_momentum(_d(spark, root))
+
+
+def mobile_trend(spark, root):
+    return tr.mobile_trend(_d(spark, root), as_of=AS_OF)
+
+
+# --- channels -----------------------------------------------------------------------------
+
+
+def channel_tiers(spark, root):
+    return ch.channel_tiers(_d(spark, root))
+
+
+def channel_quadrants(spark, root):
+    return ch.channel_quadrants(_d(spark, root))
+
+
+def normalize_channel_metrics(spark, root):
+    return ch.normalize_channel_metrics(_d(spark, root))
+
+
+def view_concentration(spark, root):
+    return ch.view_concentration(_d(spark, root))
+
+
+def video_totals(spark, root):
+    return ch.video_totals(_d(spark, root))
+
+
+# --- star reports -----------------------------------------------------------------------
+
+
+def segment_performance(spark, root):
+    return sr.segment_performance(_s(spark, root))
+
+
+def watch_time(spark, root):
+    return sr.watch_time(_s(spark, root))
+
+
+def quarterly_comparison(spark, root):
+    return sr.quarterly_comparison(_s(spark, root))
+
+
+def duration_completion_correlation(spark, root):
+    return sr.duration_completion_correlation(_s(spark, root))
+
+
+def completion_distribution(spark, root):
+    return sr.completion_distribution(_s(spark, root))
+
+
+def completion_histogram(spark, root):
+    return sr.completion_histogram(_s(spark, root))
+
+
+def insight_flags(spark, root):
+    return sr.insight_flags(_s(spark, root), as_of=AS_OF)
+
+
+def benchmark_gaps(spark, root):
+    return sr.benchmark_gaps(_s(spark, root))
+
+
+def cohort_comparison(spark, root):
+    return sr.cohort_comparison(_s(spark, root), as_of=AS_OF)
+
+
+def training_compliance(spark, root):
+    return sr.training_compliance(_s(spark, root))
+
+
+def video_quadrants(spark, root):
+    return sr.video_quadrants(_s(spark, root))

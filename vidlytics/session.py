@@ -25,6 +25,7 @@ def local_session(app: str = "vidlytics", cores: str = "*", shuffle_partitions:
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for k, v in RECOMMENDED_CONF.items():
