@@ -15,7 +15,9 @@ from vidlytics.functions.core import pct, views_sum
 from vidlytics.operators.facts import with_daily_cte
 from vidlytics.operators.reports import CHANNEL_PERFORMANCE_BODY, channel_performance, viewed
 
-ALL_CHANNELS = Window.partitionBy()  # per-channel aggregates only
+def all_channels() -> Window:
+    """The whole per-channel aggregate as one window (a dozen rows)."""
+    return Window.partitionBy()
 
 
 def named_channels(daily: DataFrame) -> DataFrame:
@@ -27,8 +29,8 @@ def channel_tiers(daily: DataFrame, high_engagement: float = 60.0, medium_engage
     agg = viewed(daily).where(F.col("channel").isNotNull()).groupBy("channel").agg(
         views_sum().alias("views"), F.avg("engagement_score").alias("engagement")
     )
-    p75 = F.percentile("views", 0.75).over(ALL_CHANNELS)
-    p25 = F.percentile("views", 0.25).over(ALL_CHANNELS)
+    p75 = F.percentile("views", 0.75).over(all_channels())
+    p25 = F.percentile("views", 0.25).over(all_channels())
     reach = F.when(F.col("views") >= p75, "High").when(F.col("views") >= p25, "Medium").otherwise("Low")
     eng = F.when(F.col("engagement") >= high_engagement, "High").when(
         F.col("engagement") >= medium_engagement, "Medium"
@@ -62,8 +64,8 @@ FROM t
 def channel_quadrants(daily: DataFrame) -> DataFrame:
     """Star, Opportunity, Cash Cow or Reconsider by views and engagement against their medians."""
     ch = named_channels(daily).select("channel", "views", "engagement")
-    high_views = F.col("views") >= F.median("views").over(ALL_CHANNELS)
-    high_eng = F.col("engagement") >= F.median("engagement").over(ALL_CHANNELS)
+    high_views = F.col("views") >= F.median("views").over(all_channels())
+    high_eng = F.col("engagement") >= F.median("engagement").over(all_channels())
     quadrant = (
         F.when(high_views & high_eng, "Star")
         .when(high_eng, "Opportunity")
@@ -72,8 +74,8 @@ def channel_quadrants(daily: DataFrame) -> DataFrame:
     )
     placed = ch.withColumn("quadrant", quadrant)
     share = pct(
-        F.sum(F.when(F.col("quadrant") == "Reconsider", F.col("views")).otherwise(0)).over(ALL_CHANNELS),
-        F.sum("views").over(ALL_CHANNELS),
+        F.sum(F.when(F.col("quadrant") == "Reconsider", F.col("views")).otherwise(0)).over(all_channels()),
+        F.sum("views").over(all_channels()),
     )
     return placed.withColumn("reconsider_share", share)
 
@@ -133,8 +135,8 @@ def view_concentration(daily: DataFrame) -> DataFrame:
     ch = named_channels(daily).select("channel", "views")
     order = Window.orderBy(F.desc("views"), "channel")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.count("*").over(ALL_CHANNELS)
-    shared = ch.withColumn("share", pct("views", F.sum("views").over(ALL_CHANNELS)))
+    n = F.count("*").over(all_channels())
+    shared = ch.withColumn("share", pct("views", F.sum("views").over(all_channels())))
     return shared.select(
         "channel",
         "views",

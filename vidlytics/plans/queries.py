@@ -9,12 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlytics.operators import catalog as cat
+from vidlytics.operators import daily_log as dl
+from vidlytics.operators import facts as fx
+from vidlytics.operators import incremental as inc
+from vidlytics.operators import portal as pt
+from vidlytics.operators import quality as ql
+from vidlytics.operators import topics as tp
+from vidlytics.operators import unify as un
 from vidlytics.operators import channels as ch
 from vidlytics.operators import rankings as rk
 from vidlytics.operators import reports as rp
 from vidlytics.operators import star_reports as sr
 from vidlytics.operators import trends as tr
-from vidlytics.plans.inputs import AS_OF, catalog_table, daily_table, daily_wide, star_table
+from vidlytics.plans import jobs
+from vidlytics.plans.inputs import AS_OF, RUN_TIME, catalog_table, daily_table, daily_wide, star_table
+from vidlytics.session import run_dir
 from vidlytics.sources.tables import Tables
 
 
@@ -242,3 +251,245 @@ def training_compliance(spark, root):
 
 def video_quadrants(spark, root):
     return sr.video_quadrants(_s(spark, root))
+
+
+# --- catalog extracts and coverage ------------------------------------------------------
+
+
+def enrich_catalog_last_viewed(spark, root):
+    t = _t(spark, root)
+    enriched = cat.enrich_last_viewed(catalog_table(t), cat.last_viewed(t.view_items))
+    return enriched.select(*cat.ENRICHED_COLUMNS)
+
+
+def active_catalog(spark, root):
+    return cat.active_catalog(catalog_table(_t(spark, root)))
+
+
+def recently_viewed_catalog(spark, root):
+    t = _t(spark, root)
+    return cat.recently_viewed_catalog(catalog_table(t), t.view_items, as_of="2025-12-31")
+
+
+def device_pivot(spark, root):
+    return fx.device_pivot(_t(spark, root).device_items)
+
+
+def latest_video_metadata(spark, root):
+    return fx.latest_video_metadata(daily_wide(_t(spark, root)))
+
+
+def publish_star(spark, root):
+    """Publish the star under a fresh folder of the shared checkpoint location; return the facts."""
+    return jobs.publish_star(daily_wide(_t(spark, root)), run_dir(spark, "star"))
+
+
+def query_star(spark, root, sql: str | None = None):
+    """Run trusted SQL over a freshly published star (default: views and completion per channel)."""
+    path = run_dir(spark, "star")
+    jobs.publish_star(daily_wide(_t(spark, root)), path)
+    return jobs.query_star(spark, path, sql or STAR_CHANNEL_SQL)
+
+
+STAR_CHANNEL_SQL = """
+SELECT d.channel, COUNT(DISTINCT f.video_id) AS videos, SUM(f.video_view) AS views,
+       SUM(f.video_engagement_100) * 100.0 / NULLIF(SUM(f.video_view), 0) AS completion
+FROM facts f JOIN dimensions d ON f.video_id = d.video_id
+GROUP BY d.channel
+"""
+
+
+def write_report_csv(spark, root):
+    t = _t(spark, root)
+    return jobs.write_report_csv(daily_table(t), t.accounts, run_dir(spark, "report"))
+
+
+def write_catalog_snapshot(spark, root, period: str = "2025-12"):
+    enriched = enrich_catalog_last_viewed(spark, root)
+    return jobs.write_catalog_snapshot(enriched, run_dir(spark, "lifecycle"), period).select(
+        "period", "account_id", "video_id", "name", "state", "created_at", "published_at", "tags",
+        "dt_last_viewed", "cf_business_unit", "cf_country", "cf_video_owner_email",
+    )
+
+
+def profile_fields(spark, root):
+    return ql.profile_fields(enrich_catalog_last_viewed(spark, root))
+
+
+def table_coverage(spark, root):
+    return ql.table_coverage(_d(spark, root))
+
+
+def account_year_matrix(spark, root):
+    return ql.account_year_matrix(_d(spark, root))
+
+
+def load_completeness(spark, root):
+    t = _t(spark, root)
+    return ql.load_completeness(catalog_table(t), daily_table(t), year=2025)
+
+
+def catalog_coverage(spark, root):
+    t = _t(spark, root)
+    return ql.catalog_coverage(t.video_catalog, t.summary_items)
+
+
+def snapshot_recovery_diff(spark, root):
+    t = _t(spark, root)
+    return ql.snapshot_recovery_diff(catalog_table(t), daily_table(t), dl.daily_log_ingest(t.daily_log))
+
+
+def high_water_marks(spark, root):
+    return inc.high_water_marks(_d(spark, root))
+
+
+def refresh_worklist(spark, root):
+    t = _t(spark, root)
+    enriched = cat.enrich_last_viewed(catalog_table(t), cat.last_viewed(t.view_items))
+    return inc.refresh_worklist(enriched, daily_table(t), year=2025, as_of="2025-12-20")
+
+
+def calendar_periods(spark, root):
+    return inc.calendar_periods(_d(spark, root))
+
+
+def daily_log_ingest(spark, root):
+    return dl.daily_log_ingest(_t(spark, root).daily_log)
+
+
+def cloud_ingest_publish(spark, root):
+    return jobs.cloud_ingest_publish(spark, _t(spark, root), run_dir(spark, "cloud"), run_time=RUN_TIME)
+
+
+# --- portal and webcasts -----------------------------------------------------------------
+
+
+def _pv(spark, root):
+    t = _t(spark, root)
+    return pt.portal_video_daily(t.portal_videos, t.portal_stats)
+
+
+def _att(spark, root):
+    t = _t(spark, root)
+    return pt.webcast_attendance(t.webcasts, t.webcast_sessions)
+
+
+def portal_video_daily(spark, root):
+    return _pv(spark, root)
+
+
+def webcast_attendance(spark, root):
+    return _att(spark, root)
+
+
+def merge_webcast_video(spark, root):
+    return pt.merged_columns(pt.merge_webcast_video(_att(spark, root), _pv(spark, root)))
+
+
+def unpivot_webcast_dimensions(spark, root):
+    return pt.unpivot_webcast_dimensions(pt.merge_webcast_video(_att(spark, root), _pv(spark, root)))
+
+
+def webcast_overview(spark, root):
+    return pt.webcast_overview(_att(spark, root))
+
+
+def webcast_vod_multiplier(spark, root):
+    return pt.webcast_vod_multiplier(_t(spark, root).webcasts, _pv(spark, root))
+
+
+def localize_numbers_export(spark, root):
+    merged = pt.merge_webcast_video(_att(spark, root), _pv(spark, root)).select(
+        "event_id", "title", "vod_id", "attendee_total", "total_viewing_time", "v_views", "v_duration"
+    )
+    return jobs.localize_numbers_export(merged, run_dir(spark, "merged"))
+
+
+def legacy_export_roundtrip(spark, root):
+    back = jobs.legacy_export_roundtrip(spark, _pv(spark, root), run_dir(spark, "legacy"))
+    return back.select(
+        "video_id", "date", "title", "views", "device_desktop", "device_mobile", "device_other",
+        "browser_chrome", "browser_edge", "browser_other", "duration", "comment_count", "score",
+        "when_uploaded", "tags",
+    )
+
+
+def title_tfidf(spark, root):
+    return tp.title_tfidf(_t(spark, root).webcasts)
+
+
+def cluster_titles(spark, root):
+    return tp.cluster_titles(_t(spark, root).webcasts)
+
+
+def label_clusters(spark, root):
+    return tp.webcast_topics(_t(spark, root).webcasts)
+
+
+def attendance_by_zone_category(spark, root):
+    t = _t(spark, root)
+    return pt.attendance_by_zone_category(_att(spark, root), tp.webcast_topics(t.webcasts))
+
+
+def portal_webcast_ingest(spark, root):
+    return jobs.portal_webcast_ingest(spark, _t(spark, root), run_dir(spark, "portal"))
+
+
+def fuzzy_title_search(spark, root, term: str = "Town Hall"):
+    return tp.fuzzy_title_search(_d(spark, root), term=term)
+
+
+# --- cross-platform -----------------------------------------------------------------------
+
+
+def _u(spark, root):
+    t = _t(spark, root)
+    return un.unify_platforms(daily_table(t), pt.portal_video_daily(t.portal_videos, t.portal_stats), t.accounts)
+
+
+def unify_platforms(spark, root):
+    return _u(spark, root)
+
+
+def unified_webcasts(spark, root):
+    t = _t(spark, root)
+    return un.unified_webcasts(_att(spark, root), tp.webcast_topics(t.webcasts))
+
+
+def account_dimension(spark, root):
+    return un.account_dimension(_t(spark, root).accounts)
+
+
+def unified_video_dimension(spark, root):
+    return un.unified_video_dimension(_u(spark, root))
+
+
+def views_by_platform(spark, root):
+    return un.views_by_platform(_u(spark, root))
+
+
+def device_share(spark, root):
+    return un.device_share(_u(spark, root))
+
+
+def browser_share_monthly(spark, root):
+    return un.browser_share_monthly(_u(spark, root))
+
+
+def mean_milestone_funnel(spark, root):
+    return un.mean_milestone_funnel(_u(spark, root))
+
+
+def top_videos_per_platform(spark, root):
+    return un.top_videos_per_platform(_u(spark, root))
+
+
+def approx_video_medians(spark, root):
+    return un.approx_video_medians(_u(spark, root))
+
+
+def cross_platform_sync(spark, root):
+    t = _t(spark, root)
+    return jobs.cross_platform_sync(
+        spark, daily_table(t), pt.portal_video_daily(t.portal_videos, t.portal_stats), t, run_dir(spark, "unified")
+    )

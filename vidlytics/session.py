@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,13 +44,23 @@ def shared_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's outputs under the shared checkpoint folder.
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a local-mode session without one gets a fresh temporary folder.
 
-    Raises when the session names no shared folder, since machine-local folders
-    are not visible to every executor of a cluster.
+    On a cluster the folder must be set by the deployment, since a machine-local
+    folder is not visible to every executor.
     """
     base = shared_dir(spark)
-    if not base:
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
+def run_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's outputs under the shared checkpoint folder."""
+    base = ensure_shared_dir(spark)
     return f"{base.rstrip('/')}/vidlytics-{purpose}-{uuid.uuid4().hex[:12]}"
