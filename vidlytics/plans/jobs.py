@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vidlytics.functions.export import clean_text_columns, derive_calendar_columns, localize_numbers
 from vidlytics.operators import catalog as cat
+from vidlytics.operators import daily_log
 from vidlytics.operators import facts
 from vidlytics.operators import incremental as inc
 from vidlytics.operators import portal
@@ -51,6 +52,9 @@ def upsert_table(
 ) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path`` and return the stored table.
 
+    The row with the greatest ``order`` wins per key; with ``order=()`` (or on a
+    tie) the incoming row wins, so a re-run replaces what an earlier run stored.
+
     Only partitions touched by the updates are rewritten: the merged rows of those
     partitions go to a staging folder first (a table cannot be overwritten while it
     is read), then replace the partitions dynamically. Single writer; partitions are
@@ -58,7 +62,7 @@ def upsert_table(
     """
     if not _exists(spark, path):
         write_partitioned_parquet(updates, path, by, sort)
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).select(*updates.columns)
     current = spark.read.parquet(path).select(*updates.columns)
     if by:
         touched = updates.select(*by).distinct()
@@ -67,12 +71,64 @@ def upsert_table(
     staging = f"{path.rstrip('/')}_staging"
     write_partitioned_parquet(merged, staging, by, sort, replace="static")
     write_partitioned_parquet(spark.read.parquet(staging).select(*updates.columns), path, by, sort)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*updates.columns)
 
 
 # --- video cloud --------------------------------------------------------------------------
 
 
+def store_catalog(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Deduplicated, flattened catalog (latest fetch per video) written to ``out``; returned as stored."""
+    write_partitioned_parquet(cat.load_catalog(raw), out, sort=("account_id", "video_id"))
+    return spark.read.parquet(out)
+
+
+def store_daily_facts(spark: SparkSession, t, out: str, run_time: str | None = None) -> DataFrame:
+    """Assemble the daily fact rows and upsert them into the year-partitioned table at ``out``.
+
+    Per (account, video, date) the row of the later summary fetch wins (then the
+    larger view count), so re-running with re-fetched items replaces rows and never
+    duplicates them. Returns the stored table in the daily fact columns.
+    """
+    rows = facts.build_daily_facts(
+        t.summary_items, facts.device_pivot(t.device_items), cat.last_viewed(t.view_items),
+        cat.load_catalog(t.video_catalog), t.accounts, run_time, keep_fetched_at=True,
+    ).withColumn("year", F.year("date").cast("int"))
+    stored = upsert_table(
+        spark, out, rows, DAILY_KEY, ("fetched_at", "video_view"), by=("year",), sort=("account_id", "video_id", "date")
+    )
+    return facts.daily_columns(stored)
+
+
+def ingest_daily_log(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+    """Load log lines into the stored daily-log table under ``out``.
+
+    Writes malformed and rejected lines with file name and line number to
+    ``out/quarantine``, line counts per status (skipped, malformed, rejected,
+    valid) to ``out/counts``, and upserts the winning row per key into
+    ``out/daily`` (a later report time wins). Returns the stored table.
+    """
+    lines = daily_log.classify_log_lines(log)
+    write_partitioned_parquet(
+        lines.where(F.col("status").isin("malformed", "rejected")).select("file_name", "line_no", "status", "line"),
+        f"{out}/quarantine", sort=("file_name", "line_no"),
+    )
+    write_partitioned_parquet(lines.groupBy("status").agg(F.count("*").alias("lines")), f"{out}/counts")
+    rows = daily_log.latest_log_rows(lines.where(F.col("status") == "valid"))
+    return upsert_table(
+        spark, f"{out}/daily", rows.select(*daily_log.LOG_COLUMNS), daily_log.KEY, ("report_generated_on",),
+        sort=("account_id", "video_id", "date"),
+    )
+
+
+def store_worklist(spark: SparkSession, worklist: DataFrame, out: str) -> DataFrame:
+    """Write the work list and its counts per reason; return the stored work list."""
+    write_partitioned_parquet(worklist, f"{out}/worklist", sort=("account_id", "video_id"))
+    stored = spark.read.parquet(f"{out}/worklist")
+    write_partitioned_parquet(inc.worklist_counts(stored), f"{out}/worklist_counts")
+    return stored
+
+
 def write_catalog_snapshot(enriched: DataFrame, path: str, period: str = "2025-12", fmt: str = "csv") -> DataFrame:
     """Monthly lifecycle extract: the enriched catalog cleaned for flat export, per period and account.
 
@@ -201,6 +257,32 @@ def refresh_open_partitions(
 # --- portal -------------------------------------------------------------------------------
 
 
+def store_portal_daily(spark: SparkSession, video_daily: DataFrame, out: str) -> DataFrame:
+    """Upsert recorded-video daily rows into the stored portal daily table by video and date."""
+    return upsert_table(spark, out, video_daily, ("video_id", "date"), (), sort=("video_id", "date"))
+
+
+def store_webcasts(spark: SparkSession, attendance: DataFrame, out: str) -> DataFrame:
+    """Upsert webcast attendance rows into the stored webcast table by event id."""
+    return upsert_table(spark, out, attendance, ("event_id",), (), sort=("event_id",))
+
+
+def split_new_webcasts(spark: SparkSession, fresh: DataFrame, out: str) -> DataFrame:
+    """Write loadable (``new``) and ``failed`` events to separate folders; return both, as stored."""
+    write_partitioned_parquet(fresh.where(F.col("status") == "new"), f"{out}/new", sort=("event_id",))
+    write_partitioned_parquet(fresh.where(F.col("status") == "failed"), f"{out}/failed", sort=("event_id",))
+    return spark.read.parquet(f"{out}/new").unionByName(spark.read.parquet(f"{out}/failed"))
+
+
+def write_long_webcasts(spark: SparkSession, long_rows: DataFrame, path: str) -> DataFrame:
+    """Write the long webcast table as one flat CSV file and return it read back."""
+    write_csv(long_rows, path, single_file=True)
+    return coerce_schema(
+        read_header_csv(spark, [f"{path}/*.csv"]).drop("source_file"),
+        {"attendee_total": "bigint", "v_views": "bigint"},
+    )
+
+
 def legacy_export_roundtrip(spark: SparkSession, video_daily: DataFrame, path: str) -> DataFrame:
     """Write portal daily rows as legacy CSV and read the file back into the stored schema."""
     write_legacy_export(video_daily, path, "video")
@@ -249,32 +331,64 @@ def portal_webcast_ingest(spark: SparkSession, t, out: str, seed: int = 42) -> D
     )
 
 
-def cross_platform_sync(
-    spark: SparkSession, daily: DataFrame | None, video_daily: DataFrame | None, t, out: str, topics_df: DataFrame | None = None
-) -> DataFrame:
-    """Unify both platforms, upsert the unified tables and publish the unified star.
+UNIFIED_KEY = ("platform", "account_id", "video_id", "date")
+
+
+def store_unified_daily(spark: SparkSession, unified: DataFrame, out: str) -> DataFrame:
+    """Upsert unified daily rows into the table at ``out``, partitioned by platform and year.
 
-    Writes daily video facts by platform and year, webcast facts with year, the
-    video and account dimensions, and row counts per platform and year.
+    Only the (platform, year) partitions present in ``unified`` are rewritten, so
+    a run carrying one platform leaves the other's rows unchanged.
     """
-    unified = unify.unify_platforms(daily, video_daily, t.accounts).withColumn("year", F.year("date").cast("int"))
-    key = ("platform", "account_id", "video_id", "date")
+    rows = unified.withColumn("year", F.year("date").cast("int"))
     stored = upsert_table(
-        spark, f"{out}/unified_daily", unified.withColumn("_order", F.lit(0)), key, ("_order",),
-        by=("platform", "year"), sort=("account_id", "video_id", "date"),
-    ).drop("_order")
-    webcasts = unify.unified_webcasts(portal.webcast_attendance(t.webcasts, t.webcast_sessions), topics_df)
-    upsert_table(spark, f"{out}/unified_webcasts", webcasts.withColumn("_order", F.lit(0)), ("event_id",), ("_order",)).drop("_order")
+        spark, out, rows, UNIFIED_KEY, (), by=("platform", "year"), sort=("account_id", "video_id", "date")
+    )
+    return stored.drop("year")
+
+
+def store_unified_webcasts(spark: SparkSession, webcasts: DataFrame, out: str) -> DataFrame:
+    """Upsert unified webcast rows into the table at ``out`` by event id."""
+    return upsert_table(spark, out, webcasts, ("event_id",), (), sort=("event_id",))
+
+
+def publish_unified_star(
+    spark: SparkSession, daily: DataFrame, webcasts: DataFrame, accounts: DataFrame, out: str
+) -> DataFrame:
+    """Write the unified star under ``out`` and return the stored video dimension.
+
+    ``daily_video_facts`` partitioned by platform and year, ``webcast_facts`` with
+    the year of the start date, ``dim_videos``, ``dim_accounts`` and
+    ``row_counts`` (rows per platform and year).
+    """
+    with_year = daily.withColumn("year", F.year("date").cast("int"))
     write_partitioned_parquet(
-        stored.drop("_order"), f"{out}/star/daily_video_facts", by=("platform", "year"), sort=("account_id", "video_id", "date")
+        with_year, f"{out}/daily_video_facts", by=("platform", "year"), sort=("account_id", "video_id", "date")
     )
     write_partitioned_parquet(
-        spark.read.parquet(f"{out}/unified_webcasts").drop("_order").withColumn("year", F.year("start_date").cast("int")),
-        f"{out}/star/webcast_facts",
+        webcasts.withColumn("year", F.year("start_date").cast("int")), f"{out}/webcast_facts", sort=("event_id",)
     )
-    write_partitioned_parquet(unify.unified_video_dimension(stored), f"{out}/star/dim_videos")
-    write_partitioned_parquet(unify.account_dimension(t.accounts), f"{out}/star/dim_accounts")
+    write_partitioned_parquet(unify.unified_video_dimension(daily), f"{out}/dim_videos", sort=("platform", "account_id", "video_id"))
+    write_partitioned_parquet(unify.account_dimension(accounts), f"{out}/dim_accounts")
+    facts_read = spark.read.parquet(f"{out}/daily_video_facts")
     write_partitioned_parquet(
-        stored.groupBy("platform", "year").agg(F.count("*").alias("rows")), f"{out}/row_counts"
+        facts_read.groupBy("platform", F.col("year").cast("int").alias("year")).agg(F.count("*").alias("rows")),
+        f"{out}/row_counts",
     )
+    return spark.read.parquet(f"{out}/dim_videos")
+
+
+def cross_platform_sync(
+    spark: SparkSession, daily: DataFrame | None, video_daily: DataFrame | None, t, out: str, topics_df: DataFrame | None = None
+) -> DataFrame:
+    """Unify both platforms, upsert the unified tables and publish the unified star.
+
+    Either platform's rows may be ``None``; the other's stored rows are then
+    left as they are. Returns the stored unified daily table.
+    """
+    unified = unify.unify_platforms(daily, video_daily, t.accounts)
+    stored = store_unified_daily(spark, unified, f"{out}/unified_daily")
+    webcasts = unify.unified_webcasts(portal.webcast_attendance(t.webcasts, t.webcast_sessions), topics_df)
+    stored_webcasts = store_unified_webcasts(spark, webcasts, f"{out}/unified_webcasts")
+    publish_unified_star(spark, stored, stored_webcasts, t.accounts, f"{out}/star")
     return stored.select("platform", "account_id", "video_id", "date", "views", "category")

@@ -24,7 +24,8 @@ from vidlytics.operators import trends as tr
 from vidlytics.plans import jobs
 from vidlytics.plans.inputs import AS_OF, RUN_TIME, catalog_table, daily_table, daily_wide, star_table
 from vidlytics.session import run_dir
-from vidlytics.sources.tables import Tables
+from vidlytics.sources.landed import CATALOG_SCHEMA
+from vidlytics.sources.tables import Tables, table_path
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -35,7 +36,9 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def load_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_table(_t(spark, root))
+    """Read the landed catalog with its explicit schema and store the deduplicated catalog table."""
+    raw = spark.read.schema(CATALOG_SCHEMA).parquet(table_path(root, "video_catalog"))
+    return jobs.store_catalog(spark, raw, run_dir(spark, "catalog"))
 
 
 def last_viewed(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +46,8 @@ def last_viewed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_daily_facts(spark: SparkSession, root: str) -> DataFrame:
-    return daily_table(_t(spark, root))
+    """Assemble the daily fact rows and upsert them into a stored, year-partitioned daily table."""
+    return jobs.store_daily_facts(spark, _t(spark, root), run_dir(spark, "daily"), RUN_TIME)
 
 
 # --- reports over the daily table ----------------------------------------------------------
@@ -346,7 +350,8 @@ def high_water_marks(spark, root):
 def refresh_worklist(spark, root):
     t = _t(spark, root)
     enriched = cat.enrich_last_viewed(catalog_table(t), cat.last_viewed(t.view_items))
-    return inc.refresh_worklist(enriched, daily_table(t), year=2025, as_of="2025-12-20")
+    worklist = inc.refresh_worklist(enriched, daily_table(t), year=2025, as_of="2025-12-20")
+    return jobs.store_worklist(spark, worklist, run_dir(spark, "worklist"))
 
 
 def calendar_periods(spark, root):
@@ -354,7 +359,8 @@ def calendar_periods(spark, root):
 
 
 def daily_log_ingest(spark, root):
-    return dl.daily_log_ingest(_t(spark, root).daily_log)
+    """Quarantine bad log lines, count lines per status and upsert the rows into a stored table."""
+    return jobs.ingest_daily_log(spark, _t(spark, root).daily_log, run_dir(spark, "log"))
 
 
 def cloud_ingest_publish(spark, root):
@@ -375,11 +381,11 @@ def _att(spark, root):
 
 
 def portal_video_daily(spark, root):
-    return _pv(spark, root)
+    return jobs.store_portal_daily(spark, _pv(spark, root), run_dir(spark, "portal-daily"))
 
 
 def webcast_attendance(spark, root):
-    return _att(spark, root)
+    return jobs.store_webcasts(spark, _att(spark, root), run_dir(spark, "webcasts"))
 
 
 def merge_webcast_video(spark, root):
@@ -387,7 +393,8 @@ def merge_webcast_video(spark, root):
 
 
 def unpivot_webcast_dimensions(spark, root):
-    return pt.unpivot_webcast_dimensions(pt.merge_webcast_video(_att(spark, root), _pv(spark, root)))
+    long_rows = pt.unpivot_webcast_dimensions(pt.merge_webcast_video(_att(spark, root), _pv(spark, root)))
+    return jobs.write_long_webcasts(spark, long_rows, run_dir(spark, "webcast-long"))
 
 
 def webcast_overview(spark, root):
@@ -448,20 +455,27 @@ def _u(spark, root):
 
 
 def unify_platforms(spark, root):
-    return _u(spark, root)
+    """Unify both platforms and upsert into the stored table partitioned by platform and year."""
+    return jobs.store_unified_daily(spark, _u(spark, root), run_dir(spark, "unified"))
 
 
-def unified_webcasts(spark, root):
+def _uw(spark, root):
     t = _t(spark, root)
     return un.unified_webcasts(_att(spark, root), tp.webcast_topics(t.webcasts))
 
 
+def unified_webcasts(spark, root):
+    return jobs.store_unified_webcasts(spark, _uw(spark, root), run_dir(spark, "unified-webcasts"))
+
+
 def account_dimension(spark, root):
     return un.account_dimension(_t(spark, root).accounts)
 
 
 def unified_video_dimension(spark, root):
-    return un.unified_video_dimension(_u(spark, root))
+    """Publish the unified star (facts, webcast facts, dimensions); return the stored video dimension."""
+    t = _t(spark, root)
+    return jobs.publish_unified_star(spark, _u(spark, root), _uw(spark, root), t.accounts, run_dir(spark, "unified-star"))
 
 
 def views_by_platform(spark, root):
