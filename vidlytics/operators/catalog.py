@@ -90,9 +90,17 @@ def latest_catalog_records(raw: DataFrame) -> DataFrame:
     )
 
 
+# Landed catalog fields the stored table is built from; descriptions and images
+# are left in the scan, which keeps the multi-KB text columns out of the shuffle.
+CATALOG_SOURCE_FIELDS = (
+    "account_id", "id", "name", "original_filename", "reference_id", "state", "publishing_state",
+    "created_at", "updated_at", "published_at", "duration", "tags", "custom_fields", "fetched_at",
+)
+
+
 def load_catalog(raw: DataFrame, keys: Sequence[str] = CUSTOM_FIELD_KEYS) -> DataFrame:
     """The stored catalog table: latest record per video, typed dates, ``cf_*`` columns."""
-    latest = latest_catalog_records(raw)
+    latest = latest_catalog_records(raw.select(*CATALOG_SOURCE_FIELDS))
     flat = flatten_custom_fields(latest, keys)
     return flat.select(
         "account_id",

@@ -153,7 +153,8 @@ def build_daily_facts(
     Summary rows drive the result; the device pivot and last-viewed date are
     left-joined, and the catalog is inner-joined so that videos unknown to the
     catalog drop. Missing metrics become 0. ``accounts`` is the channel
-    configuration (one row per configured channel), so it is broadcast.
+    configuration; Spark broadcasts it when its measured size is under the
+    broadcast threshold and shuffles it otherwise.
     ``run_time`` stamps ``report_generated_on``; it defaults to the current time.
     """
     summary = latest_summary(summary_items)
@@ -161,9 +162,7 @@ def build_daily_facts(
         F.coalesce(F.col(m), F.lit(0)).cast("bigint" if m in LONG_METRICS else "double").alias(m)
         for m in SUMMARY_METRICS
     ]
-    channels = F.broadcast(
-        accounts.select("account_id", F.col("account_name").alias("channel")).dropDuplicates(["account_id"])
-    )
+    channels = accounts.select("account_id", F.col("account_name").alias("channel")).dropDuplicates(["account_id"])
     meta = catalog.select(
         "account_id",
         "video_id",
@@ -398,9 +397,10 @@ def with_star_cte(body: str) -> str:
 def assign_category(daily: DataFrame, accounts: DataFrame, default: str = "other") -> DataFrame:
     """Business category of each row's account; unlisted accounts get ``default``.
 
-    ``accounts`` is the channel configuration, so it is broadcast.
+    ``accounts`` is the channel configuration; Spark broadcasts it when its
+    measured size is under the broadcast threshold.
     """
-    cats = F.broadcast(accounts.select("account_id", F.col("category").alias("_cat")).dropDuplicates(["account_id"]))
+    cats = accounts.select("account_id", F.col("category").alias("_cat")).dropDuplicates(["account_id"])
     return (
         daily.join(cats, ["account_id"], "left")
         .withColumn("category", F.coalesce(F.col("_cat"), F.lit(default)))

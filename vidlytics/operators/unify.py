@@ -34,8 +34,8 @@ def _typed(exprs: dict[str, F.Column]) -> list[F.Column]:
 
 
 def _categories(accounts: DataFrame) -> DataFrame:
-    # The account configuration is a small fixed table, so it is broadcast.
-    return F.broadcast(accounts.select("account_id", F.col("category").alias("_category")).dropDuplicates(["account_id"]))
+    # Spark broadcasts this configuration table when its measured size allows.
+    return accounts.select("account_id", F.col("category").alias("_category")).dropDuplicates(["account_id"])
 
 
 def conform_cloud(daily: DataFrame, accounts: DataFrame) -> DataFrame:
