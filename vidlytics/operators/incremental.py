@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlytics.functions.core import date_lit, ts_lit
-from vidlytics.operators.catalog import viewed_items
+from vidlytics.operators.catalog import ENRICH_CATALOG_LAST_VIEWED_SQL, viewed_items
+from vidlytics.operators.facts import with_daily_cte
 
 
 def upsert(
@@ -65,6 +66,11 @@ def high_water_marks(daily: DataFrame, account: str | None = None, year: int | N
     return rows.groupBy("account_id", "video_id").agg(F.max("date").alias("max_date"))
 
 
+HIGH_WATER_MARKS_SQL = with_daily_cte("""
+SELECT account_id, video_id, max(date) AS max_date FROM d GROUP BY account_id, video_id
+""")
+
+
 def refresh_worklist(
     enriched: DataFrame,
     daily: DataFrame,
@@ -106,6 +112,26 @@ def refresh_worklist(
     )
 
 
+REFRESH_WORKLIST_SQL = with_daily_cte(f"""
+WITH e AS ({ENRICH_CATALOG_LAST_VIEWED_SQL}),
+mk AS (SELECT account_id, video_id, max(date) AS mark FROM d WHERE year(date) = 2025 GROUP BY 1, 2),
+r AS (
+    SELECT e.account_id, e.video_id, mk.mark,
+           CASE WHEN CAST(e.created_at AS DATE) > DATE '2025-12-31' THEN 'created_after'
+                WHEN DATE '2025-12-20' - e.dt_last_viewed > 90 THEN 'idle'
+                WHEN mk.mark >= DATE '2025-12-20' THEN 'complete'
+                ELSE 'refresh' END AS reason
+    FROM e LEFT JOIN mk ON e.account_id = mk.account_id AND e.video_id = mk.video_id
+)
+SELECT account_id, video_id, reason,
+       CASE WHEN reason = 'refresh' THEN
+            CASE WHEN mark IS NULL THEN DATE '2025-01-01'
+                 ELSE greatest(CAST(mark - INTERVAL 7 DAY AS DATE), DATE '2025-01-01') END END AS refresh_from,
+       CASE WHEN reason = 'refresh' THEN DATE '2025-12-20' END AS refresh_to
+FROM r
+""")
+
+
 def worklist_counts(worklist: DataFrame) -> DataFrame:
     """Videos per work-list reason."""
     return worklist.groupBy("reason").agg(F.count("*").alias("videos"))
@@ -148,6 +174,17 @@ def calendar_periods(
     return periods.join(loaded, ["account_id", "period_start"], "left_anti")
 
 
+CALENDAR_PERIODS_SQL = with_daily_cte("""
+WITH span AS (SELECT account_id, min(date) AS lo, max(date) AS hi FROM d GROUP BY account_id),
+p AS (SELECT account_id, lo, hi,
+             unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS ps
+      FROM span)
+SELECT account_id, greatest(CAST(ps AS DATE), lo) AS period_start,
+       least(CAST(ps + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE), hi) AS period_end
+FROM p
+""")
+
+
 def update_last_viewed(
     state: DataFrame,
     items: DataFrame,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from vidlytics.functions.core import nonblank, views_sum
+from vidlytics.operators.catalog import LOAD_CATALOG_SQL
+from vidlytics.operators.daily_log import DAILY_LOG_INGEST_SQL
 from vidlytics.operators.facts import with_daily_cte
 
 COVERAGE_GROUPS = {
@@ -90,6 +92,23 @@ def load_completeness(catalog: DataFrame, daily: DataFrame, year: int = 2025) ->
     return rows.groupBy(status.alias("status")).agg(F.count("*").alias("videos"))
 
 
+LOAD_COMPLETENESS_SQL = with_daily_cte(f"""
+WITH c AS ({LOAD_CATALOG_SQL}),
+l AS (SELECT account_id, video_id, max(date) AS last FROM d WHERE year(date) = 2025 GROUP BY 1, 2)
+SELECT CASE WHEN l.last IS NULL THEN 'none'
+            WHEN l.last = DATE '2025-12-31' THEN 'complete'
+            WHEN month(l.last) = 12 THEN 'partial_dec'
+            WHEN month(l.last) = 11 THEN 'partial_nov'
+            WHEN month(l.last) = 10 THEN 'partial_oct'
+            WHEN month(l.last) >= 7 THEN 'partial_q3'
+            WHEN month(l.last) >= 4 THEN 'partial_q2'
+            ELSE 'partial_q1' END AS status,
+       CAST(count(*) AS BIGINT) AS videos
+FROM c LEFT JOIN l ON c.account_id = l.account_id AND c.video_id = l.video_id
+GROUP BY 1
+""")
+
+
 def catalog_coverage(raw_catalog: DataFrame, summary_items: DataFrame) -> DataFrame:
     """Per account: video ids in both the catalog and the metrics, only in one, or only in the other."""
     cat = raw_catalog.select("account_id", F.col("id").alias("video_id")).distinct().withColumn("_c", F.lit(True))
@@ -133,6 +152,18 @@ def snapshot_recovery_diff(catalog: DataFrame, daily: DataFrame, log_rows: DataF
     ).withColumn("still_missing", F.col("missing") - F.col("recoverable"))
 
 
+SNAPSHOT_RECOVERY_DIFF_SQL = with_daily_cte(f"""
+WITH c AS ({LOAD_CATALOG_SQL}), lg AS ({DAILY_LOG_INGEST_SQL}),
+m AS (SELECT c.account_id, c.video_id, CAST(year(c.created_at) AS INTEGER) AS created_year FROM c
+      WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.account_id = c.account_id AND d.video_id = c.video_id)),
+h AS (SELECT DISTINCT account_id, video_id FROM lg)
+SELECT created_year, CAST(count(*) AS BIGINT) AS missing, CAST(count(h.video_id) AS BIGINT) AS recoverable,
+       CAST(count(*) - count(h.video_id) AS BIGINT) AS still_missing
+FROM m LEFT JOIN h ON m.account_id = h.account_id AND m.video_id = h.video_id
+GROUP BY created_year
+""")
+
+
 def profile_fields(df: DataFrame, expected: Sequence[str] | None = None) -> DataFrame:
     """Per expected field: absent or not, and counts of empty (NULL, '' or 'None') and filled values.
 

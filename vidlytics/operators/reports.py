@@ -104,6 +104,41 @@ def funnel_dropoff(daily: DataFrame) -> DataFrame:
     )
 
 
+_OVERALL_FUNNEL_SQL = """
+SELECT views,
+       floor(m1 * 100 / views * 10 + 0.5) / 10 AS started, floor(m25 * 100 / views * 10 + 0.5) / 10 AS p25,
+       floor(m50 * 100 / views * 10 + 0.5) / 10 AS p50, floor(m75 * 100 / views * 10 + 0.5) / 10 AS p75,
+       floor(m100 * 100 / views * 10 + 0.5) / 10 AS completed
+FROM (SELECT CAST(sum(video_view) AS BIGINT) AS views, sum(video_engagement_1) AS m1, sum(video_engagement_25) AS m25,
+             sum(video_engagement_50) AS m50, sum(video_engagement_75) AS m75, sum(video_engagement_100) AS m100
+      FROM d WHERE video_view > 0)
+"""
+
+_STAGE_ROWS_SQL = """
+SELECT 'Started' AS stage, 1 AS stage_order, started AS retention_pct, views FROM f
+UNION ALL SELECT '25%', 2, p25, views FROM f
+UNION ALL SELECT '50%', 3, p50, views FROM f
+UNION ALL SELECT '75%', 4, p75, views FROM f
+UNION ALL SELECT 'Completed', 5, completed, views FROM f
+"""
+
+FUNNEL_STAGES_SQL = with_daily_cte(f"""
+WITH f AS ({_OVERALL_FUNNEL_SQL}), s AS ({_STAGE_ROWS_SQL})
+SELECT stage, stage_order, retention_pct FROM s
+""")
+
+FUNNEL_DROPOFF_SQL = with_daily_cte(f"""
+WITH f AS ({_OVERALL_FUNNEL_SQL}), s AS ({_STAGE_ROWS_SQL}),
+dr AS (SELECT stage, stage_order, views,
+              floor((lag(retention_pct) OVER (ORDER BY stage_order) - retention_pct) * 10 + 0.5) / 10 AS drop
+       FROM s)
+SELECT stage, stage_order, drop,
+       row_number() OVER (ORDER BY drop DESC NULLS LAST, stage_order) = 1 AS is_largest,
+       CAST(trunc(views * drop / 100 * 0.2) AS BIGINT) AS recoverable_views
+FROM dr WHERE stage_order > 1
+""")
+
+
 # --- headline KPIs and trends ------------------------------------------------------
 
 
