@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vidlytics.functions.core import date_lit, pct, round_half_up, views_sum
 from vidlytics.operators.facts import with_daily_cte
 from vidlytics.operators.reports import viewed, without_channels
-from vidlytics.operators.stats import exact_median, with_scalars
+from vidlytics.operators.stats import exact_median, materialize, with_scalars
 
 GROUP = ("channel", "video_id")
 
@@ -166,7 +166,7 @@ def recent_performers(daily: DataFrame, as_of: dt.date | str = "2026-01-05", day
     """Recently created videos far above (over 2x) or below (under half) the cohort's median views."""
     end = date_lit(as_of)
     created = F.to_date("created_at")
-    cohort = (
+    cohort = materialize(
         viewed(daily)
         .where(created.between(F.date_sub(end, days), end))
         .groupBy("video_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vidlytics.functions.core import date_lit, pct, round_half_up, views_sum
 from vidlytics.operators.facts import with_star_cte
-from vidlytics.operators.stats import exact_median, with_scalars
+from vidlytics.operators.stats import exact_median, materialize, with_scalars
 
 SEGMENT = ("division", "region")
 
@@ -159,7 +159,7 @@ def duration_completion_correlation(star: DataFrame, gap_at: float = 10.0) -> Da
 
 def completion_distribution(star: DataFrame, benchmark: float = 38.0) -> DataFrame:
     """Mean, exact median, sample deviation and threshold counts of per-video completion."""
-    pv = (
+    pv = materialize(
         star.groupBy("video_id")
         .agg(views_sum().alias("views"), F.sum("video_engagement_100").alias("_m"))
         .where(F.col("views") > 0)
@@ -350,7 +350,7 @@ GROUP BY video_id ORDER BY views DESC, video_id LIMIT 10
 
 def video_quadrants(star: DataFrame) -> DataFrame:
     """Videos split at the exact median length and median completion into four quadrants."""
-    pv = per_video(star)
+    pv = materialize(per_video(star))
     med_m = exact_median(pv, "minutes").withColumnRenamed("median", "_mm")
     med_c = exact_median(pv, "completion").withColumnRenamed("median", "_mc")
     tagged = with_scalars(with_scalars(pv, med_m), med_c)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlytics.session import ensure_shared_dir
+
 # Sketch accuracy for the rank bracket: the bracket holds about 6 / ACCURACY of a
 # group's values, and the sketch is exact for groups under ACCURACY / 2 values.
 ACCURACY = 100_000
@@ -61,3 +63,14 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The single row is broadcast, so this is a map-side attach, not a pair product.
     """
     return df.join(F.broadcast(one_row), how="cross")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    For small derived tables (one row per video) that several passes read: the
+    expensive plan behind them runs once, and the lineage is cut, so a lost
+    executor recomputes from the checkpoint rather than from the fact table.
+    """
+    ensure_shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

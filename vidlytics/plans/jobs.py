@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,17 +109,22 @@ def ingest_daily_log(spark: SparkSession, log: DataFrame, out: str) -> DataFrame
     valid) to ``out/counts``, and upserts the winning row per key into
     ``out/daily`` (a later report time wins). Returns the stored table.
     """
-    lines = daily_log.classify_log_lines(log)
-    write_partitioned_parquet(
-        lines.where(F.col("status").isin("malformed", "rejected")).select("file_name", "line_no", "status", "line"),
-        f"{out}/quarantine", sort=("file_name", "line_no"),
-    )
-    write_partitioned_parquet(lines.groupBy("status").agg(F.count("*").alias("lines")), f"{out}/counts")
-    rows = daily_log.latest_log_rows(lines.where(F.col("status") == "valid"))
-    return upsert_table(
-        spark, f"{out}/daily", rows.select(*daily_log.LOG_COLUMNS), daily_log.KEY, ("report_generated_on",),
-        sort=("account_id", "video_id", "date"),
-    )
+    # The three outputs share one parse of the log: the classified lines are kept
+    # (memory, spilling to disk) for the length of the job.
+    lines = daily_log.classify_log_lines(log).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitioned_parquet(
+            lines.where(F.col("status").isin("malformed", "rejected")).select("file_name", "line_no", "status", "line"),
+            f"{out}/quarantine", sort=("file_name", "line_no"),
+        )
+        write_partitioned_parquet(lines.groupBy("status").agg(F.count("*").alias("lines")), f"{out}/counts")
+        rows = daily_log.latest_log_rows(lines.where(F.col("status") == "valid"))
+        return upsert_table(
+            spark, f"{out}/daily", rows.select(*daily_log.LOG_COLUMNS), daily_log.KEY, ("report_generated_on",),
+            sort=("account_id", "video_id", "date"),
+        )
+    finally:
+        lines.unpersist()
 
 
 def store_worklist(spark: SparkSession, worklist: DataFrame, out: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Writers of published outputs: partitioned Parquet, report CSV, catalog snapshots, legacy CSV.
 
-Writes are range-partitioned on the partition columns plus the sort key, so each
-task writes sorted files for a slice of one partition value (min/max statistics
-then skip files on key predicates) and no single task receives a whole year.
-Partition replacement is dynamic: only the partition values present in the
-written data are replaced, the rest of the dataset is left as it was.
+By default a write adds no shuffle: each task sorts its rows by the partition
+columns and the sort key and writes one sorted file per partition value it
+holds, so the fact table is never shuffled a second time just to be laid out
+and no single task receives a whole year. ``cluster=True`` range-partitions
+first, for fewer files with disjoint key ranges (better min/max skipping) at the
+cost of a sampling pass and a full shuffle. Partition replacement is dynamic:
+only the partition values present in the written data are replaced, the rest of
+the dataset is left as it was.
 """
 
 from __future__ import annotations
@@ -25,14 +28,19 @@ CSV_OPTIONS = {
 }
 
 
-def layout(df: DataFrame, by: Sequence[str], sort: Sequence[str] = ()) -> DataFrame:
-    """Drop rows with a NULL partition value and range-partition on ``by`` then ``sort``."""
+def layout(df: DataFrame, by: Sequence[str], sort: Sequence[str] = (), cluster: bool = False) -> DataFrame:
+    """Drop rows with a NULL partition value and sort each task's rows on ``by`` then ``sort``.
+
+    With ``cluster`` the rows are first range-partitioned on the same keys.
+    """
     rows = df
     for c in by:
         rows = rows.where(F.col(c).isNotNull())
     keys = [*by, *sort]
+    if keys and cluster:
+        rows = rows.repartitionByRange(*keys)
     if keys:
-        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        rows = rows.sortWithinPartitions(*keys)
     return rows
 
 
@@ -43,9 +51,10 @@ def write_partitioned_parquet(
     sort: Sequence[str] = (),
     codec: str = "snappy",
     replace: str = "dynamic",
+    cluster: bool = False,
 ) -> None:
     """Write Parquet partitioned by ``by``; ``replace='dynamic'`` replaces only the partitions written."""
-    w = layout(df, by, sort).write.mode("overwrite").option("compression", codec)
+    w = layout(df, by, sort, cluster).write.mode("overwrite").option("compression", codec)
     if by:
         w = w.option("partitionOverwriteMode", replace).partitionBy(*by)
     w.parquet(path)
