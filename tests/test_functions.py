@@ -63,3 +63,19 @@ def test_viewing_seconds(spark):
     assert got[0] == 3723
     assert got[1] == 90000
     assert got[2:] == [0, 0, 0, 0]
+
+
+def test_localize_numbers(spark):
+    from vidlytics.functions.export import localize_numbers
+
+    rows = [(3.0, 7, "a"), (0.1, None, None), (1 / 3, 12, "b"), (1.0e7, 0, "c"), (-2.5e-5, -4, "d"), (None, 1, "")]
+    df = spark.createDataFrame(rows, "x double, n bigint, t string")
+    got = [tuple(r) for r in localize_numbers(df).collect()]
+    assert got == [
+        ("3", "7", "a"),
+        ("0,1", None, None),
+        ("0,3333333333333333", "12", "b"),
+        ("10000000", "0", "c"),
+        ("-0,000025", "-4", "d"),
+        (None, "1", ""),
+    ]
