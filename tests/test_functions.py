@@ -79,3 +79,19 @@ def test_localize_numbers(spark):
         ("-0,000025", "-4", "d"),
         (None, "1", ""),
     ]
+
+
+def test_read_text_lines_numbers_lines_exactly(spark, scratch):
+    from vidlytics.sources.landed import read_text_lines
+
+    # Made-up log files for the test: one ends with a newline, one with two, one with none.
+    files = {"a.jsonl": "x\ny\n", "b.jsonl": "x\n\n", "c.jsonl": "x\n  \ny"}
+    for name, body in files.items():
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(body)
+    got = sorted(tuple(r) for r in read_text_lines(spark, f"{scratch}/*.jsonl").collect())
+    assert got == [
+        ("a.jsonl", 1, "x"), ("a.jsonl", 2, "y"),
+        ("b.jsonl", 1, "x"), ("b.jsonl", 2, ""),
+        ("c.jsonl", 1, "x"), ("c.jsonl", 2, "  "), ("c.jsonl", 3, "y"),
+    ]
