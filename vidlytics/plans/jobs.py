@@ -190,7 +190,12 @@ def cloud_ingest_publish(
     period: str = "2025-12",
     run_time: str | None = None,
 ) -> DataFrame:
-    """Nightly video-cloud run over the tables of ``t`` into ``out``.
+    """Nightly video-cloud run over the inputs of ``t`` into ``out``.
+
+    ``t`` carries ``accounts``, ``video_catalog``, ``summary_items``,
+    ``device_items`` and ``view_items``: a
+    :class:`~vidlytics.sources.landed.LandedCloud` read from landed JSON with
+    explicit schemas, or a :class:`~vidlytics.sources.tables.Tables` folder.
 
     Catalog table, monthly lifecycle extract, work list with counts per reason,
     daily facts upserted by account, video and date, the star and the report CSV.
