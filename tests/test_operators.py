@@ -201,3 +201,28 @@ def test_high_water_marks_per_year(spark):
     assert got == {("a", "v"): dt.date(2024, 5, 1), ("a", "w"): dt.date(2024, 1, 1)}
 
 
+
+
+def test_scope_rows_filters(spark):
+    daily = spark.createDataFrame(
+        [
+            ("A", dt.date(2025, 12, 3), 5),
+            ("A", dt.date(2025, 11, 30), 0),
+            ("Lobby", dt.date(2025, 6, 1), 9),
+            (None, dt.date(2024, 6, 1), 2),
+            ("B", dt.date(2026, 1, 2), 1),
+        ],
+        "channel string, date date, video_view bigint",
+    )
+
+    def days(df):
+        return sorted(str(r.date) for r in df.collect())
+
+    assert days(rp.scope_rows(daily, as_of="2026-01-05", closed="month")) == [
+        "2024-06-01", "2025-06-01", "2025-11-30", "2025-12-03"]
+    assert days(rp.scope_rows(daily, as_of="2026-01-05", closed="year", exclude=["Lobby"], only_viewed=True)) == [
+        "2025-12-03"]
+    assert days(rp.scope_rows(daily, since="2025-06-01", channels=["A", "B"])) == [
+        "2025-11-30", "2025-12-03", "2026-01-02"]
+    with pytest.raises(ValueError):
+        rp.scope_rows(daily, closed="month")

@@ -34,6 +34,41 @@ def without_channels(daily: DataFrame, exclude: Sequence[str], keep_null: bool)
     return daily.where(F.col("channel").isNotNull() & cond)
 
 
+def scope_rows(
+    daily: DataFrame,
+    as_of: dt.date | str | None = None,
+    since: dt.date | str | None = None,
+    channels: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    only_viewed: bool = False,
+    closed: str | None = None,
+) -> DataFrame:
+    """The shared report filters in one place, all pushed down as plain predicates.
+
+    ``since`` keeps rows dated on or after it; ``channels`` keeps only those
+    channels; ``exclude`` drops channels (a NULL channel drops too when
+    anything is excluded); ``only_viewed`` keeps days with views; ``closed`` is
+    ``"month"`` or ``"year"`` and keeps rows before the month or year of
+    ``as_of``, so a partial period never enters a trend.
+    """
+    rows = daily
+    if since is not None:
+        rows = rows.where(F.col("date") >= date_lit(since))
+    if channels is not None:
+        rows = rows.where(F.col("channel").isin(list(channels)))
+    if exclude:
+        rows = without_channels(rows, exclude, keep_null=False)
+    if only_viewed:
+        rows = viewed(rows)
+    if closed is not None:
+        if as_of is None:
+            raise ValueError("closed periods need as_of")
+        if closed not in ("month", "year"):
+            raise ValueError(f"closed must be 'month' or 'year', not {closed!r}")
+        rows = rows.where(F.col("date") < F.trunc(date_lit(as_of), closed))
+    return rows
+
+
 def completion_of(views: Column | str = "views") -> Column:
     return pct(F.sum("video_engagement_100"), views)
 
