@@ -162,7 +162,7 @@ def write_report_csv(daily: DataFrame, accounts: DataFrame, path: str) -> DataFr
 
 
 def read_report_counts(spark: SparkSession, path: str) -> DataFrame:
-    written = spark.read.option("header", True).csv(path)
+    written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return written.groupBy(F.col("year").cast("int").alias("year"), "category").agg(F.count("*").alias("rows"))
 
 
