@@ -23,6 +23,9 @@ from vidlytics.sources.landed import read_header_csv, read_legacy_numbers
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Keep text exactly: Spark trims leading and trailing spaces on write by default.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
     "dateFormat": ISO_DATE,
 }
@@ -136,11 +139,15 @@ LEGACY_TYPES: Mapping[str, str] = {
 }
 
 
-def write_legacy_export(df: DataFrame, path: str, kind: str = "video") -> None:
-    """The legacy camel-case CSV (19 video or 22 webcast columns) as one file."""
+def write_legacy_export(df: DataFrame, path: str, kind: str = "video", single_file: bool = False) -> None:
+    """The legacy camel-case CSV (19 video or 22 webcast columns), each part file with its header.
+
+    Parts are written in parallel; ``single_file`` gathers them into one file
+    through one task, for small webcast-grain tables only.
+    """
     headers, _ = LEGACY[kind]
     out = df.select(*[F.col(stored).alias(header) for header, stored in headers.items()])
-    write_csv(out, path, single_file=True)
+    write_csv(out, path, single_file=single_file)
 
 
 def read_legacy_export(spark: SparkSession, paths: Sequence[str] | str, kind: str = "video") -> DataFrame:
