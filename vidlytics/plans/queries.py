@@ -21,7 +21,7 @@ from vidlytics.operators import rankings as rk
 from vidlytics.operators import reports as rp
 from vidlytics.operators import star_reports as sr
 from vidlytics.operators import trends as tr
-from vidlytics.plans import jobs
+from vidlytics.plans import insights, jobs
 from vidlytics.plans.inputs import AS_OF, RUN_TIME, catalog_table, daily_table, daily_wide, star_table
 from vidlytics.session import run_dir
 from vidlytics.sources.landed import CATALOG_SCHEMA
@@ -507,3 +507,8 @@ def cross_platform_sync(spark, root):
     return jobs.cross_platform_sync(
         spark, daily_table(t), pt.portal_video_daily(t.portal_videos, t.portal_stats), t, run_dir(spark, "unified")
     )
+
+
+def executive_insights_report(spark, root):
+    """KPIs, trends, funnel, channels, content and recommendations in one run, written as a long report."""
+    return insights.executive_insights_report(spark, _d(spark, root), run_dir(spark, "insights"), as_of=AS_OF)
