@@ -390,6 +390,31 @@ def duration_sweet_spot(
     )
 
 
+DURATION_SWEET_SPOT_SQL = with_daily_cte("""
+WITH b AS (
+    SELECT bucket, bucket_order, count(DISTINCT video_id) AS videos,
+           sum(video_engagement_100) * 100 / nullif(sum(video_view), 0) AS completion
+    FROM (SELECT *,
+            CASE WHEN video_duration / 60000.0 <= 1 THEN '0-1' WHEN video_duration / 60000.0 <= 3 THEN '1-3'
+                 WHEN video_duration / 60000.0 <= 5 THEN '3-5' WHEN video_duration / 60000.0 <= 10 THEN '5-10'
+                 WHEN video_duration / 60000.0 <= 20 THEN '10-20' WHEN video_duration / 60000.0 <= 30 THEN '20-30'
+                 ELSE '30+' END AS bucket,
+            CASE WHEN video_duration / 60000.0 <= 1 THEN 1 WHEN video_duration / 60000.0 <= 3 THEN 2
+                 WHEN video_duration / 60000.0 <= 5 THEN 3 WHEN video_duration / 60000.0 <= 10 THEN 4
+                 WHEN video_duration / 60000.0 <= 20 THEN 5 WHEN video_duration / 60000.0 <= 30 THEN 6
+                 ELSE 7 END AS bucket_order
+          FROM d WHERE video_view > 0 AND video_duration > 0 AND channel IS NOT NULL AND channel NOT IN ('Lobby Loop'))
+    GROUP BY 1, 2
+),
+best AS (SELECT bucket, completion FROM b ORDER BY completion DESC, bucket_order LIMIT 1),
+worst AS (SELECT bucket, completion FROM b ORDER BY completion ASC, bucket_order LIMIT 1),
+most AS (SELECT bucket FROM b ORDER BY videos DESC, bucket_order LIMIT 1)
+SELECT best.bucket AS best_bucket, worst.bucket AS worst_bucket, best.completion - worst.completion AS gap,
+       most.bucket AS most_produced, most.bucket <> best.bucket AS mismatch
+FROM best, worst, most
+""")
+
+
 # --- channels and content ------------------------------------------------------------
 
 

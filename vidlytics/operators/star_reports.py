@@ -157,6 +157,26 @@ def duration_completion_correlation(star: DataFrame, gap_at: float = 10.0) -> Da
     return with_scalars(out, best).select("n", "r", "strength", "slope", "intercept", "gap_10", "best_bin")
 
 
+DURATION_COMPLETION_CORRELATION_SQL = with_star_cte("""
+WITH v AS (SELECT floor(max(video_duration_seconds) / 60.0 * 10 + 0.5) / 10 AS x,
+                  floor(sum(video_engagement_100) * 100 / sum(video_view) * 10 + 0.5) / 10 AS y
+           FROM s GROUP BY video_id HAVING sum(video_view) > 0 AND max(video_duration_seconds) > 0),
+b AS (SELECT CASE WHEN x <= 3 THEN '0-3' WHEN x <= 5 THEN '3-5' WHEN x <= 10 THEN '5-10'
+                  WHEN x <= 20 THEN '10-20' WHEN x <= 100 THEN '20-100' END AS bin,
+             CASE WHEN x <= 3 THEN 0 WHEN x <= 5 THEN 1 WHEN x <= 10 THEN 2 WHEN x <= 20 THEN 3 WHEN x <= 100 THEN 4 END AS o,
+             avg(y) AS m
+      FROM v GROUP BY 1, 2 HAVING bin IS NOT NULL),
+st AS (SELECT CAST(count(*) AS BIGINT) AS n,
+              CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS r,
+              regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+              avg(y) FILTER (WHERE x <= 10) - avg(y) FILTER (WHERE x > 10) AS gap_10
+       FROM v)
+SELECT n, r, CASE WHEN abs(r) > 0.5 THEN 'strong' WHEN abs(r) > 0.3 THEN 'moderate' ELSE 'weak' END AS strength,
+       slope, intercept, gap_10, (SELECT bin FROM b ORDER BY m DESC, o LIMIT 1) AS best_bin
+FROM st
+""")
+
+
 def completion_distribution(star: DataFrame, benchmark: float = 38.0) -> DataFrame:
     """Mean, exact median, sample deviation and threshold counts of per-video completion."""
     pv = materialize(
