@@ -226,3 +226,61 @@ def test_scope_rows_filters(spark):
         "2025-11-30", "2025-12-03", "2026-01-02"]
     with pytest.raises(ValueError):
         rp.scope_rows(daily, closed="month")
+
+
+def test_prorata_allocation_sums_to_range_totals(spark):
+    from vidlytics.operators.portal import portal_video_daily
+
+    kv = "array<struct<key string, value bigint>>"
+    stats = spark.createDataFrame(
+        [
+            ("p1", "2024-01-01", "2024-12-31",
+             [("2024-03-01", 1), ("2024-03-02T00:00:00", 2), ("2024-03-02", 1), ("bad", 5), ("2024-03-04", 0)],
+             [("Desktop", 10), ("Mobile", 7), ("TV", 1), (None, 2)], [("Chrome", 9), ("Edge", 4)], T0),
+            ("p1", "2025-01-01", "2025-12-31", [("2025-01-05", 0), ("2025-01-06", 0), ("2025-01-07", 0)],
+             [("Desktop", 5)], [], T0),  # a range without views: spread evenly
+            ("p2", "2024-01-01", "2024-12-31", [], [("Desktop", 3)], [], T0),  # empty series: no rows
+        ],
+        f"video_id string, range_start string, range_end string, total_views_by_day {kv}, "
+        f"device_counts {kv}, browser_counts {kv}, fetched_at timestamp",
+    )
+    videos = spark.createDataFrame(
+        [("p1", "T", None, "2024-01-01T00:00:00Z", None, None, "u", 60, 0, None, ["a"], T0),
+         ("p2", "U", None, "2024-01-01T00:00:00Z", None, None, "u", 60, 0, None, [], T0)],
+        "id string, title string, playback_url string, when_uploaded string, last_viewed string, "
+        "when_published string, uploaded_by string, duration bigint, comment_count bigint, score double, "
+        "tags array<string>, fetched_at timestamp",
+    )
+    rows = portal_video_daily(videos, stats, allocation="prorata").collect()
+    y24 = [r for r in rows if r.date.year == 2024]
+    y25 = [r for r in rows if r.date.year == 2025]
+    assert sum(r.device_desktop for r in y24) == 10 and sum(r.device_other for r in y24) == 3
+    assert sum(r.browser_chrome for r in y24) == 9 and sum(r.browser_other for r in y24) == 4  # "Edge" is other
+    assert sorted(r.device_desktop for r in y25) == [1, 2, 2] and sum(r.device_desktop for r in y25) == 5
+    by_day = {str(r.date): r for r in y24}
+    assert by_day["2024-03-02"].views == 3 and by_day["2024-03-04"].device_desktop == 0
+    assert all(r.video_id == "p1" for r in rows)
+    copied = portal_video_daily(videos, stats).collect()
+    assert {str(r.date): r.device_desktop for r in copied if r.date.year == 2024} == {
+        "2024-03-01": 10, "2024-03-02": 10, "2024-03-04": 10}
+
+
+def test_prorata_totals_hold_on_the_tables(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from vidlytics.functions.core import parse_day
+    from vidlytics.operators.portal import _range_total, portal_video_daily
+    from vidlytics.functions.labels import VIDEO_DEVICES
+    from vidlytics.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    got = portal_video_daily(t.portal_videos, t.portal_stats, allocation="prorata").groupBy("video_id").agg(
+        F.sum("device_desktop").alias("d"), F.sum("device_other").alias("o"))
+    has_day = F.exists("total_views_by_day", lambda e: parse_day(e["key"]).isNotNull())
+    ranges = t.portal_stats.where(has_day).join(t.portal_videos.select(F.col("id").alias("video_id")), "video_id")
+    want = ranges.groupBy("video_id").agg(
+        F.sum(_range_total("device_counts", VIDEO_DEVICES, "desktop")).alias("d"),
+        F.sum(_range_total("device_counts", VIDEO_DEVICES, "other")).alias("o"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

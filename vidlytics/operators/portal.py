@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlytics.functions.core import nonblank, parse_day, parse_ts, ratio, round_half_up, views_sum
@@ -41,33 +41,71 @@ def _range_total(pairs: str, mapping: Mapping[str, str], label: str) -> F.Column
     return F.aggregate(F.col(pairs), F.lit(0).cast("bigint"), add)
 
 
+def prorate_range_totals(days: DataFrame, columns: tuple[str, ...], weight: str = "v") -> DataFrame:
+    """Spread each fetch range's totals over its days in proportion to ``weight``.
+
+    Within one stats row (``video_id``, ``range_start``), in date order, a day
+    gets ``round(T * W_i / W) - round(T * W_(i-1) / W)`` where ``W_i`` is the
+    running weight: integers within one of the exact share that add up to the
+    range total ``T`` exactly. A range without views is spread evenly over its
+    days. A window holds one range (at most a year of days), never a whole video.
+    """
+    rng = Window.partitionBy("video_id", "range_start")
+    ordered = rng.orderBy("date", "_i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = F.coalesce(F.col(weight), F.lit(0))
+    total_w = F.sum(w).over(rng)
+    use_views = total_w > 0
+    run = F.when(use_views, F.sum(w).over(ordered)).otherwise(F.count("*").over(ordered))
+    whole = F.when(use_views, total_w).otherwise(F.count("*").over(rng))
+    tagged = days.withColumn("_run", run.cast("double")).withColumn("_whole", whole.cast("double"))
+
+    def share(c: str) -> F.Column:
+        upto = F.round(F.col(c) * F.col("_run") / F.col("_whole"))
+        before = F.round(F.col(c) * (F.col("_run") - F.when(use_views, w).otherwise(F.lit(1))) / F.col("_whole"))
+        return (upto - before).cast("bigint")
+
+    spread = tagged.withColumns({"_w_" + c: share(c) for c in columns})
+    return spread.select(*[c for c in days.columns if c not in columns], *[F.col("_w_" + c).alias(c) for c in columns])
+
+
 def portal_video_daily(
     videos: DataFrame,
     stats: DataFrame,
     devices: Mapping[str, str] = VIDEO_DEVICES,
     browsers: Mapping[str, str] = VIDEO_BROWSERS,
+    allocation: str = "copy",
 ) -> DataFrame:
     """One row per recorded video and day of its view series, with metadata and range totals.
 
-    Device and browser totals cover the whole fetch range and are copied onto
-    each of its days, as the portal reports them.
+    Device and browser totals cover the whole fetch range. With
+    ``allocation="copy"`` they are copied onto each of its days, as the portal
+    reports them; with ``"prorata"`` they are spread over the days by each day's
+    share of the range's views (see :func:`prorate_range_totals`), so device and
+    browser sums over days equal the range totals.
     """
+    if allocation not in ("copy", "prorata"):
+        raise ValueError(f"allocation must be 'copy' or 'prorata', not {allocation!r}")
     totals = stats.select(
         "video_id",
+        "range_start",
         "total_views_by_day",
         *[_range_total("device_counts", devices, lab).alias(f"device_{lab}") for lab in label_set(devices)],
         *[_range_total("browser_counts", browsers, lab).alias(f"browser_{lab}") for lab in label_set(browsers)],
     )
     days = totals.select(
-        "video_id", *VIDEO_DEVICE_COLUMNS, *VIDEO_BROWSER_COLUMNS, F.explode("total_views_by_day").alias("e")
+        "video_id", "range_start", *VIDEO_DEVICE_COLUMNS, *VIDEO_BROWSER_COLUMNS,
+        F.posexplode("total_views_by_day").alias("_i", "e"),
     ).select(
-        "video_id", parse_day(F.col("e.key")).alias("date"), F.col("e.value").alias("v"),
+        "video_id", "range_start", "_i", parse_day(F.col("e.key")).alias("date"), F.col("e.value").alias("v"),
         *VIDEO_DEVICE_COLUMNS, *VIDEO_BROWSER_COLUMNS,
     ).where(F.col("date").isNotNull())
-    per_day = days.groupBy("video_id", "date").agg(
-        F.sum("v").cast("bigint").alias("views"),
-        *[F.max(c).alias(c) for c in (*VIDEO_DEVICE_COLUMNS, *VIDEO_BROWSER_COLUMNS)],
-    )
+    range_cols = (*VIDEO_DEVICE_COLUMNS, *VIDEO_BROWSER_COLUMNS)
+    if allocation == "prorata":
+        days = prorate_range_totals(days, range_cols)
+        day_totals = [F.sum(c).cast("bigint").alias(c) for c in range_cols]
+    else:
+        day_totals = [F.max(c).alias(c) for c in range_cols]
+    per_day = days.groupBy("video_id", "date").agg(F.sum("v").cast("bigint").alias("views"), *day_totals)
     meta = videos.select(
         F.col("id").alias("video_id"),
         "title",

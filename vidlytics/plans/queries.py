@@ -512,3 +512,9 @@ def cross_platform_sync(spark, root):
 def executive_insights_report(spark, root):
     """KPIs, trends, funnel, channels, content and recommendations in one run, written as a long report."""
     return insights.executive_insights_report(spark, _d(spark, root), run_dir(spark, "insights"), as_of=AS_OF)
+
+
+def portal_video_daily_prorata(spark, root):
+    """Portal daily rows with range device and browser totals spread over days by their share of views."""
+    t = _t(spark, root)
+    return pt.portal_video_daily(t.portal_videos, t.portal_stats, allocation="prorata")
