@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vidlytics.functions.export import clean_text_columns, derive_calendar_columns, localize_numbers
 from vidlytics.operators import catalog as cat
@@ -28,6 +29,7 @@ from vidlytics.sources.landed import coerce_schema, read_header_csv
 from vidlytics.sources.writers import (
     read_legacy_export,
     write_csv,
+    write_json_lines,
     write_legacy_export,
     write_partitioned_parquet,
 )
@@ -138,17 +140,24 @@ def store_worklist(spark: SparkSession, worklist: DataFrame, out: str) -> DataFr
 def write_catalog_snapshot(enriched: DataFrame, path: str, period: str = "2025-12", fmt: str = "csv") -> DataFrame:
     """Monthly lifecycle extract: the enriched catalog cleaned for flat export, per period and account.
 
-    Columns: the fixed catalog fields, then the ``cf_`` columns sorted by name.
+    Written under ``period=<period>/account=<account_id>/`` as header CSV (or
+    JSON Lines); only that period's folders are replaced. Columns: the fixed
+    catalog fields, then the ``cf_`` columns sorted by name. Returns the
+    written extract, read back.
     """
+    spark = enriched.sparkSession
     fixed = [c for c in enriched.columns if not c.startswith("cf_")]
     custom = sorted(c for c in enriched.columns if c.startswith("cf_"))
     cleaned = clean_text_columns(enriched.select(*fixed, *custom)).select(F.lit(period).alias("period"), "*")
-    out = cleaned.withColumn("_account", F.col("account_id"))
+    out = cleaned.withColumn("account", F.col("account_id"))
     if fmt == "csv":
-        write_csv(out, path, by=("period", "_account"))
+        write_csv(out, path, by=("period", "account"), sort=("video_id",))
+        back = read_header_csv(spark, [path])
     else:
-        out.write.mode("overwrite").partitionBy("period", "_account").json(path)
-    return cleaned
+        write_json_lines(out, path, by=("period", "account"))
+        schema = StructType([*out.schema.fields])
+        back = spark.read.schema(schema).json(path)
+    return back.where(F.col("period") == period).select(*cleaned.columns)
 
 
 def write_report_csv(daily: DataFrame, accounts: DataFrame, path: str) -> DataFrame:

@@ -73,9 +73,10 @@ def write_csv(df: DataFrame, path: str, by: Sequence[str] = (), sort: Sequence[s
 
 
 def write_json_lines(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """JSON Lines with ISO timestamps, optionally partitioned; only the partitions written are replaced."""
     w = layout(df, by).write.mode("overwrite").option("timestampFormat", ISO_TIMESTAMP)
     if by:
-        w = w.partitionBy(*by)
+        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*by)
     w.json(path)
 
 
