@@ -95,3 +95,16 @@ def test_read_text_lines_numbers_lines_exactly(spark, scratch):
         ("b.jsonl", 1, "x"), ("b.jsonl", 2, ""),
         ("c.jsonl", 1, "x"), ("c.jsonl", 2, "  "), ("c.jsonl", 3, "y"),
     ]
+
+
+def test_clean_text_columns_for_flat_export(spark):
+    import datetime as dt
+
+    from vidlytics.functions.export import clean_text_columns
+
+    # Made-up catalog values for the test, with control characters planted in them.
+    rows = [("a\x00b\x07c\td\ne\r\x7f\x85f￾", ["x", " y"], dt.date(2025, 3, 4), dt.datetime(2025, 3, 4, 5, 6, 7), 3),
+            (None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "t string, tags array<string>, d date, ts timestamp, n bigint")
+    got = [tuple(r) for r in clean_text_columns(df).collect()]
+    assert got == [("abc\td\ne\rf", "x,  y", "2025-03-04", "2025-03-04T05:06:07", 3), ("", "", "", "", None)]
