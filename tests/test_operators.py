@@ -284,3 +284,20 @@ def test_prorata_totals_hold_on_the_tables(spark, data_dir):
         F.sum(_range_total("device_counts", VIDEO_DEVICES, "desktop")).alias("d"),
         F.sum(_range_total("device_counts", VIDEO_DEVICES, "other")).alias("o"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_profile_fields_overall_and_per_group(spark):
+    from vidlytics.operators.quality import profile_fields
+
+    df = spark.createDataFrame(
+        [("a", "x", None, ["t"]), ("a", "", "None", None), ("b", "y", "z", [])],
+        "account_id string, name string, note string, tags array<string>",
+    )
+    rows = {r.field: tuple(r)[1:] for r in profile_fields(df, ["name", "note", "tags", "missing"]).collect()}
+    assert rows == {
+        "name": (False, 1, 2, False), "note": (False, 2, 1, False),
+        "tags": (False, 1, 2, False), "missing": (True, 0, 0, True),
+    }
+    per = {(r.account_id, r.field): (r.empty, r.filled, r.all_empty)
+           for r in profile_fields(df, ["note"], by=["account_id"]).collect()}
+    assert per == {("a", "note"): (2, 0, True), ("b", "note"): (0, 1, False)}

@@ -164,12 +164,13 @@ GROUP BY created_year
 """)
 
 
-def profile_fields(df: DataFrame, expected: Sequence[str] | None = None) -> DataFrame:
+def profile_fields(df: DataFrame, expected: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per expected field: absent or not, and counts of empty (NULL, '' or 'None') and filled values.
 
-    One pass of conditional counts over the table; lists count as empty only when NULL.
+    One pass of conditional counts over the table (per ``by`` group when given,
+    e.g. per account); lists count as empty only when NULL.
     """
-    fields = list(expected) if expected is not None else [*df.columns, "cf_campaign"]
+    fields = list(expected) if expected is not None else [*[c for c in df.columns if c not in by], "cf_campaign"]
     types = dict(df.dtypes)
     aggs = []
     for f in fields:
@@ -178,16 +179,18 @@ def profile_fields(df: DataFrame, expected: Sequence[str] | None = None) -> Data
         c = F.col(f"`{f}`")
         empty = c.isNull() | (c.isin("", "None") if types[f] == "string" else F.lit(False))
         aggs.append(F.count_if(empty).alias(f"e_{f}"))
-    counts = df.agg(F.count("*").alias("_n"), *aggs) if aggs else df.agg(F.count("*").alias("_n"))
+    grouped = df.groupBy(*by) if by else df.groupBy()
+    counts = grouped.agg(F.count("*").alias("_n"), *aggs)
     entries = []
     for f in fields:
         if f in types:
             entries.append(f"'{f}', false, `e_{f}`, _n - `e_{f}`")
         else:
             entries.append(f"'{f}', true, CAST(0 AS BIGINT), CAST(0 AS BIGINT)")
-    long = counts.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (field, absent, empty, filled)")
+    keys = [f"`{b}`" for b in by]
+    long = counts.selectExpr(*keys, f"stack({len(entries)}, {', '.join(entries)}) AS (field, absent, empty, filled)")
     return long.select(
-        "field", "absent", F.col("empty").cast("bigint"), F.col("filled").cast("bigint"),
+        *by, "field", "absent", F.col("empty").cast("bigint"), F.col("filled").cast("bigint"),
         (F.col("absent") | (F.col("filled") == 0)).alias("all_empty"),
     )
 
