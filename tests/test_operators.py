@@ -301,3 +301,33 @@ def test_profile_fields_overall_and_per_group(spark):
     per = {(r.account_id, r.field): (r.empty, r.filled, r.all_empty)
            for r in profile_fields(df, ["note"], by=["account_id"]).collect()}
     assert per == {("a", "note"): (2, 0, True), ("b", "note"): (0, 1, False)}
+
+
+def test_refresh_worklist_rules_and_floor(spark):
+    enriched = spark.createDataFrame(
+        [
+            ("a", "new", dt.datetime(2026, 2, 1), None),
+            ("a", "idle", dt.datetime(2024, 1, 1), dt.date(2025, 8, 1)),
+            ("a", "done", dt.datetime(2024, 1, 1), dt.date(2025, 12, 19)),
+            ("a", "part", dt.datetime(2025, 3, 10), dt.date(2025, 12, 1)),
+            ("a", "never", dt.datetime(2025, 5, 5), None),
+        ],
+        "account_id string, video_id string, created_at timestamp, dt_last_viewed date",
+    )
+    daily = spark.createDataFrame(
+        [("a", "done", dt.date(2025, 12, 20)), ("a", "part", dt.date(2025, 3, 12))],
+        "account_id string, video_id string, date date",
+    )
+    got = {r.video_id: (r.reason, r.refresh_from, r.refresh_to)
+           for r in inc.refresh_worklist(enriched, daily, year=2025, as_of="2025-12-20").collect()}
+    end = dt.date(2025, 12, 20)
+    assert got == {
+        "new": ("created_after", None, None),
+        "idle": ("idle", None, None),
+        "done": ("complete", None, None),
+        "part": ("refresh", dt.date(2025, 3, 5), end),
+        "never": ("refresh", dt.date(2025, 1, 1), end),  # never viewed passes the idle test
+    }
+    floored = {r.video_id: r.refresh_from
+               for r in inc.refresh_worklist(enriched, daily, year=2025, as_of="2025-12-20", floor="created_at").collect()}
+    assert floored["part"] == dt.date(2025, 3, 10) and floored["never"] == dt.date(2025, 5, 5)

@@ -78,17 +78,20 @@ def refresh_worklist(
     as_of: dt.date | str = "2025-12-20",
     idle_days: int = 90,
     overlap_days: int = 7,
+    floor: str | None = None,
 ) -> DataFrame:
     """Per catalog video, whether year ``year`` needs fetching and from which date.
 
     The first matching rule gives the reason: created_after, not_viewed_in_year,
     idle, complete, else refresh; only refresh rows carry a date range.
-    ``enriched`` is the catalog with ``dt_last_viewed``.
+    ``enriched`` is the catalog with ``dt_last_viewed``. ``floor`` names a
+    column (such as the upload date) before which nothing is fetched.
     """
     end = date_lit(as_of)
     start, stop = F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))
     marks = high_water_marks(daily, year=year).withColumnRenamed("max_date", "_mark")
-    rows = enriched.select("account_id", "video_id", "created_at", "dt_last_viewed").join(
+    extra = [F.to_date(F.col(floor)).alias("_floor")] if floor else []
+    rows = enriched.select("account_id", "video_id", "created_at", "dt_last_viewed", *extra).join(
         marks, ["account_id", "video_id"], "left"
     )
     current = F.year(end) == F.lit(year)
@@ -103,6 +106,8 @@ def refresh_worklist(
     )
     refresh = F.col("reason") == "refresh"
     lo = F.when(mark.isNull(), start).otherwise(F.greatest(F.date_sub(mark, overlap_days), start))
+    if floor:
+        lo = F.greatest(lo, F.coalesce(F.col("_floor"), lo))
     return rows.withColumn("reason", reason).select(
         "account_id",
         "video_id",
