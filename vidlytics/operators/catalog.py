@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlytics.functions.core import date_lit, nonblank, parse_day, parse_ts
+from vidlytics.functions.frames import latest_rows
 
 # Custom-field keys flattened into cf_<key> columns of the stored catalog table.
 CUSTOM_FIELD_KEYS = (
@@ -75,19 +76,10 @@ def flatten_custom_fields(
 def latest_catalog_records(raw: DataFrame) -> DataFrame:
     """One record per (account_id, id): the latest fetch, then the latest ``updated_at`` text.
 
-    ``max_by`` is a partial aggregate, so each task folds its repeats before the
-    shuffle on the video key.
+    The group limit runs partially before the shuffle, so each task drops its
+    older fetches of a video first.
     """
-    payload = [c for c in raw.columns if c not in ("account_id", "id")]
-    return (
-        raw.groupBy("account_id", "id")
-        .agg(
-            F.max_by(
-                F.struct(*payload), F.struct(F.col("fetched_at"), F.col("updated_at"))
-            ).alias("r")
-        )
-        .select("account_id", "id", "r.*")
-    )
+    return latest_rows(raw, ("account_id", "id"), (F.desc("fetched_at"), F.desc_nulls_last("updated_at")))
 
 
 # Landed catalog fields the stored table is built from; descriptions and images

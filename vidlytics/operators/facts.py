@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlytics.functions.core import empty_to_null, nonblank, parse_day, ts_lit
+from vidlytics.functions.frames import latest_rows
 from vidlytics.operators.catalog import LAST_VIEWED_SQL, LOAD_CATALOG_SQL
 
 DEVICE_CLASSES = ("desktop", "mobile", "tablet")
@@ -84,13 +85,11 @@ def device_pivot(device_items: DataFrame, classes: Sequence[str] = DEVICE_CLASSE
     lower-cased, so ``'Desktop'`` and ``' desktop'`` both count as desktop, and
     every other label (NULL included) is summed into ``views_other``.
     """
-    latest = (
-        device_items.select(
-            "account_id", "video_id", parse_day("date").alias("date"), "device_type", "video_view", "fetched_at"
-        )
-        .where(F.col("date").isNotNull())
-        .groupBy("account_id", "video_id", "date", "device_type")
-        .agg(F.max_by("video_view", F.struct("fetched_at", "video_view")).alias("video_view"))
+    dated = device_items.select(
+        "account_id", "video_id", parse_day("date").alias("date"), "device_type", "video_view", "fetched_at"
+    ).where(F.col("date").isNotNull())
+    latest = latest_rows(
+        dated, ("account_id", "video_id", "date", "device_type"), (F.desc("fetched_at"), F.desc_nulls_last("video_view"))
     )
     label = F.lower(F.trim("device_type"))
     known = F.lit(list(classes)) if classes else None
@@ -128,15 +127,10 @@ def latest_summary(summary_items: DataFrame) -> DataFrame:
     keyed = summary_items.where(nonblank("video_id")).withColumn("date", parse_day("date")).where(
         F.col("date").isNotNull()
     )
-    return (
-        keyed.groupBy("account_id", "video_id", "date")
-        .agg(
-            F.max_by(
-                F.struct(*SUMMARY_METRICS, "fetched_at"), F.struct("fetched_at", "video_view")
-            ).alias("r")
-        )
-        .select("account_id", "video_id", "date", "r.*")
+    latest = latest_rows(
+        keyed, ("account_id", "video_id", "date"), (F.desc("fetched_at"), F.desc_nulls_last("video_view"))
     )
+    return latest.select("account_id", "video_id", "date", *SUMMARY_METRICS, "fetched_at")
 
 
 def build_daily_facts(
