@@ -176,9 +176,17 @@ def read_report_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_star(daily_wide: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
-    """Write star facts by year (sorted by video and date) and the video dimension; return the facts."""
-    write_partitioned_parquet(facts.star_facts(daily_wide), f"{path}/facts", by=("year",), sort=("video_id", "date"), codec=codec)
-    write_partitioned_parquet(facts.latest_video_metadata(daily_wide), f"{path}/dimensions", codec=codec)
+    """Write star facts by year (sorted by video and date) and the video dimension; return the facts.
+
+    Both outputs come from one evaluation of ``daily_wide``, kept (memory,
+    spilling to disk) for the length of the job.
+    """
+    wide = daily_wide.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitioned_parquet(facts.star_facts(wide), f"{path}/facts", by=("year",), sort=("video_id", "date"), codec=codec)
+        write_partitioned_parquet(facts.latest_video_metadata(wide), f"{path}/dimensions", codec=codec)
+    finally:
+        wide.unpersist()
     spark = daily_wide.sparkSession
     return spark.read.parquet(f"{path}/facts").select(*facts.STAR_FACT_COLUMNS)
 
