@@ -60,9 +60,12 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (totals, medians) to every row of ``df``.
 
-    The single row is broadcast, so this is a map-side attach, not a pair product.
+    The aggregate runs once as a scalar subquery and its values are read as
+    constants by every task: no join, no shuffle of ``df``. ``one_row`` must
+    hold at most one row (a global aggregate); with none, the columns are NULL.
     """
-    return df.join(F.broadcast(one_row), how="cross")
+    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("_scalars")).scalar()
+    return df.withColumn("_scalars", packed).select("*", "_scalars.*").drop("_scalars")
 
 
 def materialize(df: DataFrame) -> DataFrame:
