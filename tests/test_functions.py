@@ -108,3 +108,14 @@ def test_clean_text_columns_for_flat_export(spark):
     df = spark.createDataFrame(rows, "t string, tags array<string>, d date, ts timestamp, n bigint")
     got = [tuple(r) for r in clean_text_columns(df).collect()]
     assert got == [("abc\td\ne\rf", "x,  y", "2025-03-04", "2025-03-04T05:06:07", 3), ("", "", "", "", None)]
+
+
+def test_custom_field_takes_last_exact_key(spark):
+    from vidlytics.operators.catalog import custom_field
+
+    df = spark.createDataFrame(
+        [([("a", "1"), ("b", "2"), ("a", "3"), ("o'k", "q"), ("A", "x")],), (None,), ([],)],
+        "cf array<struct<key string, value string>>",
+    )
+    got = [tuple(r) for r in df.select(custom_field("cf", "a"), custom_field("cf", "c"), custom_field("cf", "o'k")).collect()]
+    assert got == [("3", None, "q"), (None, None, None), (None, None, None)]

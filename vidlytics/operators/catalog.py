@@ -46,9 +46,13 @@ CATALOG_COLUMNS = (
 
 
 def custom_field(fields: str, key: str):
-    """Value of the last ``{key, value}`` entry with exactly this key; NULL if none."""
-    matches = F.filter(F.col(fields), lambda e: e["key"] == F.lit(key))
-    return F.when(F.size(matches) > 0, F.element_at(matches, -1)["value"])
+    """Value of the last ``{key, value}`` entry with exactly this key; NULL if none.
+
+    Written as one SQL expression, which builds faster than a Python lambda.
+    """
+    literal = key.replace("\\", "\\\\").replace("'", "\\'")
+    matches = f"filter(`{fields}`, e -> e.key = '{literal}')"
+    return F.expr(f"CASE WHEN size({matches}) > 0 THEN element_at({matches}, -1).value END")
 
 
 def flatten_custom_fields(
