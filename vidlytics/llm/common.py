@@ -63,7 +63,7 @@ class Memo:
     frequent strings stay and rare ones go.
     """
 
-    def __init__(self, most: int = 300_000):
+    def __init__(self, most: int = 400_000):
         self.most, self.young, self.old = most, {}, {}
 
     def missing(self, keys: Iterable[str]) -> list[str]:
