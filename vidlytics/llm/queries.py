@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlytics.llm.common import texts_of, tokenizer_path
+from vidlytics.llm.decontamination import find_leaks
 from vidlytics.llm.line_dedup import drop_common_lines
 from vidlytics.llm.mixing import mix
 from vidlytics.llm.personal_data import personal_data_digest
 from vidlytics.llm.quality import MEASURES, judge
 from vidlytics.llm.sequences import document_digests, sequence_folder, write_sequences
+from vidlytics.llm.similar_documents import similar_documents
 from vidlytics.llm.token_counts import count_tokens
 
 
@@ -47,3 +49,13 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from each document because at least five documents share them."""
     cleaned = drop_common_lines(texts_of(spark, folder))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents: doc_id, item_id, place and similarity."""
+    return find_leaks(texts_of(spark, folder), texts_of(spark, folder, "benchmark")).withColumnRenamed("key", "doc_id")
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are linked by similar shingle sets."""
+    return similar_documents(texts_of(spark, folder))

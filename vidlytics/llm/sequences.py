@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,12 @@ class UnitEncoder:
             yield b"".join(map(self.memo.young.__getitem__, units))
 
 
+@lru_cache(maxsize=1)
+def unit_encoder(tokenizer_file: str) -> UnitEncoder:
+    """The encoder of this Python process; later tasks of the process find its cache filled."""
+    return UnitEncoder(tokenizer_file)
+
+
 def _file_system(uri: str):
     from pyarrow import fs
 
@@ -95,7 +102,7 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_file: str, length: int
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = _file_system(path)
         files.create_dir(folder, recursive=True)
-        encode = UnitEncoder(tokenizer_file)
+        encode = unit_encoder(tokenizer_file)
         end = np.array([end_id], encode.kind).tobytes()
         block = BATCH_SEQUENCES * length * encode.kind.itemsize
         shard = TaskContext.get().partitionId()

@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -90,6 +91,12 @@ class PairMerger:
         return sum(map(self.memo.young.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def pair_merger(tokenizer_file: str) -> PairMerger:
+    """The merger of this Python process; later tasks of the process find its caches filled."""
+    return PairMerger(tokenizer_file)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> DataFrame:
     """doc_id, n_bytes (UTF-8), n_tokens and over_limit for each row of ``docs`` (doc_id, text).
 
@@ -98,7 +105,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> Da
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = PairMerger(tokenizer_file)
+        merger = pair_merger(tokenizer_file)
         for batch in pieces(batches):
             counts = [merger(x) for x in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
