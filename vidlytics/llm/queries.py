@@ -11,6 +11,8 @@ from vidlytics.llm.line_dedup import drop_common_lines
 from vidlytics.llm.mixing import mix
 from vidlytics.llm.personal_data import personal_data_digest
 from vidlytics.llm.quality import MEASURES, judge
+from vidlytics.llm.repeated_passages import drop_repeated_passages
+from vidlytics.llm.secrets import secrets_digest
 from vidlytics.llm.sequences import document_digests, sequence_folder, write_sequences
 from vidlytics.llm.similar_documents import similar_documents
 from vidlytics.llm.token_counts import count_tokens
@@ -59,3 +61,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are linked by similar shingle sets."""
     return similar_documents(texts_of(spark, folder))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys and other secrets in each document."""
+    return secrets_digest(texts_of(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 bytes or more removed from each document because an earlier one has them."""
+    cleaned = drop_repeated_passages(texts_of(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
