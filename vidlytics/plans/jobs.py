@@ -44,6 +44,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _stored(spark: SparkSession, path: str, by: Sequence[str] = (), sort: Sequence[str] = ()) -> bool:
+    """Whether a complete table is stored at ``path``.
+
+    An upsert that was stopped while it replaced the table is finished first,
+    from its staging folder. A folder that a stopped first write left without data
+    does not count as a table.
+    """
+    staging = _staging(path)
+    if _exists(spark, f"{staging}/_SUCCESS") and not _exists(spark, f"{staging}/_swapped"):
+        _swap(spark, path, by, sort)
+    return _has_data(spark, path)
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    if not _exists(spark, path):
+        return False
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    while files.hasNext():
+        name = files.next().getPath().toString()
+        if name.endswith(".parquet") and "/_temporary/" not in name and "/.spark-staging" not in name:
+            return True
+    return False
+
+
+def _staging(path: str) -> str:
+    return f"{path.rstrip('/')}_staging"
+
+
+def _swap(spark: SparkSession, path: str, by: Sequence[str], sort: Sequence[str]) -> None:
+    """Replace the staged partitions, or the whole table without ``by``, and mark the staging folder as done."""
+    write_partitioned_parquet(spark.read.parquet(_staging(path)), path, by, sort)
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{_staging(path)}/_swapped")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
 def upsert_table(
     spark: SparkSession,
     path: str,
@@ -60,10 +97,11 @@ def upsert_table(
 
     Only partitions touched by the updates are rewritten: the merged rows of those
     partitions go to a staging folder first (a table cannot be overwritten while it
-    is read), then replace the partitions dynamically. Single writer; partitions are
-    replaced one by one, not atomically together.
+    is read), then replace the partitions. A run that is stopped before the staging
+    folder is complete leaves the table as it was; one that is stopped later is
+    finished by the next run. Single writer.
     """
-    if not _exists(spark, path):
+    if not _stored(spark, path, by, sort):
         write_partitioned_parquet(updates, path, by, sort)
         return spark.read.parquet(path).select(*updates.columns)
     current = spark.read.parquet(path).select(*updates.columns)
@@ -71,9 +109,8 @@ def upsert_table(
         touched = updates.select(*by).distinct()
         current = current.join(touched, list(by), "left_semi")
     merged = inc.upsert(current, updates, keys, order)
-    staging = f"{path.rstrip('/')}_staging"
-    write_partitioned_parquet(merged, staging, by, sort, replace="static")
-    write_partitioned_parquet(spark.read.parquet(staging).select(*updates.columns), path, by, sort)
+    write_partitioned_parquet(merged, _staging(path), by, sort, replace="static")
+    _swap(spark, path, by, sort)
     return spark.read.parquet(path).select(*updates.columns)
 
 
@@ -224,11 +261,11 @@ def cloud_ingest_publish(
     last = cat.last_viewed(t.view_items)
     enriched = cat.enrich_last_viewed(catalog, last)
     write_catalog_snapshot(enriched, f"{out}/lifecycle", period)
-    stored = spark.read.parquet(f"{out}/daily") if _exists(spark, f"{out}/daily") else None
-    marks_from = stored if stored is not None else facts.build_daily_facts(
+    # What this run has fetched decides what is left to do, on a first run as on a repeated one.
+    fetched = facts.build_daily_facts(
         t.summary_items, facts.device_pivot(t.device_items), last, catalog, t.accounts, run_time
-    ).limit(0)
-    worklist = inc.refresh_worklist(enriched, marks_from, year=year, as_of=as_of)
+    )
+    worklist = inc.refresh_worklist(enriched, fetched, year=year, as_of=as_of)
     write_partitioned_parquet(worklist, f"{out}/worklist")
     write_partitioned_parquet(inc.worklist_counts(spark.read.parquet(f"{out}/worklist")), f"{out}/worklist_counts")
     daily = facts.build_daily_facts(
@@ -335,8 +372,9 @@ def portal_webcast_ingest(spark: SparkSession, t, out: str, seed: int = 42) -> D
         spark, f"{out}/portal_daily", video_daily.withColumn("_order", F.lit(0)), ("video_id", "date"), ("_order",)
     ).drop("_order")
     stored_events = (
-        spark.read.parquet(f"{out}/webcasts").select("event_id")
-        if _exists(spark, f"{out}/webcasts")
+        # An event without attendance has failed and stays on the list of failed events.
+        spark.read.parquet(f"{out}/webcasts").where("attendee_total > 0").select("event_id")
+        if _stored(spark, f"{out}/webcasts")
         else t.webcasts.select(F.col("id").alias("event_id")).limit(0)
     )
     fresh = portal.new_webcasts(t.webcasts, stored_events, t.webcast_sessions)

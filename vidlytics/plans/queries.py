@@ -309,7 +309,8 @@ def write_report_csv(spark, root):
 
 
 def write_catalog_snapshot(spark, root, period: str = "2025-12"):
-    enriched = enrich_catalog_last_viewed(spark, root)
+    t = _t(spark, root)
+    enriched = cat.enrich_last_viewed(catalog_table(t), cat.last_viewed(t.view_items))
     return jobs.write_catalog_snapshot(enriched, run_dir(spark, "lifecycle"), period).select(
         "period", "account_id", "video_id", "name", "state", "created_at", "published_at", "tags",
         "dt_last_viewed", "cf_business_unit", "cf_country", "cf_video_owner_email",
@@ -406,10 +407,10 @@ def webcast_vod_multiplier(spark, root):
 
 
 def localize_numbers_export(spark, root):
-    merged = pt.merge_webcast_video(_att(spark, root), _pv(spark, root)).select(
+    merged = pt.merged_columns(pt.merge_webcast_video(_att(spark, root), _pv(spark, root)))
+    return jobs.localize_numbers_export(merged, run_dir(spark, "merged")).select(
         "event_id", "title", "vod_id", "attendee_total", "total_viewing_time", "v_views", "v_duration"
     )
-    return jobs.localize_numbers_export(merged, run_dir(spark, "merged"))
 
 
 def legacy_export_roundtrip(spark, root):
@@ -505,7 +506,8 @@ def approx_video_medians(spark, root):
 def cross_platform_sync(spark, root):
     t = _t(spark, root)
     return jobs.cross_platform_sync(
-        spark, daily_table(t), pt.portal_video_daily(t.portal_videos, t.portal_stats), t, run_dir(spark, "unified")
+        spark, daily_table(t), pt.portal_video_daily(t.portal_videos, t.portal_stats), t, run_dir(spark, "unified"),
+        tp.webcast_topics(t.webcasts),
     )
 
 

@@ -32,13 +32,13 @@ CSV_OPTIONS = {
 
 
 def layout(df: DataFrame, by: Sequence[str], sort: Sequence[str] = (), cluster: bool = False) -> DataFrame:
-    """Drop rows with a NULL partition value and sort each task's rows on ``by`` then ``sort``.
+    """Sort each task's rows on ``by`` then ``sort``; a NULL partition value is an error, as its row would be lost.
 
     With ``cluster`` the rows are first range-partitioned on the same keys.
     """
     rows = df
     for c in by:
-        rows = rows.where(F.col(c).isNotNull())
+        rows = rows.withColumn(c, F.coalesce(c, F.raise_error(F.lit(f"NULL in partition column {c}")).cast(df.schema[c].dataType)))
     keys = [*by, *sort]
     if keys and cluster:
         rows = rows.repartitionByRange(*keys)
