@@ -42,18 +42,30 @@ def _set_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
         yield batch.column("doc_id"), shingle_sets(batch.column("text"))
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens that stand out within some hundred documents, with their number of documents."""
-    for _, sets in _set_batches(batches):
-        if len(sets) > 20:
-            tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= 3
-            yield pa.record_batch([pa.array(tokens[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], names=["token", "n"])
+def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document with the key of its set, and one for each token that stands out within some hundred documents."""
+    for ids, sets in _set_batches(batches):
+        tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+        often = counts >= 3 if len(sets) > 20 else np.zeros(len(counts), bool)
+        keys = [np.array([x.sum(dtype=np.uint64), mixed(x * _SEEDS[0]).sum(dtype=np.uint64)]).tobytes() for x in sets]
+        columns = (
+            (ids.cast(pa.int64()), pa.int64()), (pa.array(map(len, sets), pa.int64()), pa.int64()), (pa.array(keys, pa.binary()), pa.binary()),
+            (pa.array(tokens[often].view(np.int64)), pa.int64()), (pa.array(counts[often].astype(np.int64)), pa.int64()),
+        )
+        rows, n = len(ids), int(often.sum())
+        yield pa.record_batch(
+            [pa.concat_arrays([c, pa.nulls(n, t)] if k < 3 else [pa.nulls(rows, t), c]) for k, (c, t) in enumerate(columns)],
+            names=["doc_id", "n_shingles", "set_key", "token", "n"],
+        )
+
+
+def survey(docs: DataFrame) -> DataFrame:
+    return stored(docs.mapInArrow(_survey, "doc_id long, n_shingles long, set_key binary, token long, n long"), "survey")
 
 
-def frequent_tokens(docs: DataFrame) -> np.ndarray:
+def frequent_tokens(surveyed: DataFrame) -> np.ndarray:
     """The most frequent tokens, rarest first; at most ``FREQUENT``."""
-    counts = docs.mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = surveyed.where("token IS NOT NULL").groupBy("token").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
     return top["token"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
 
@@ -64,28 +76,28 @@ def _bands(tokens: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, set_key, bands and the first tokens (rarest first) of each document."""
+    """doc_id, n (size of the set), bands and the first tokens (rarest first) of each document with words."""
     by_value = np.argsort(frequent)
     values = frequent[by_value]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _set_batches(batches):
-            keys, bands, firsts = [], [], []
+            ids, sets = ids.filter(pa.array([len(x) > 0 for x in sets])), [x for x in sets if len(x)]
+            bands, firsts = [], []
             for tokens in sets:
                 n = len(tokens)
-                keys.append(np.array([tokens.sum(dtype=np.uint64), mixed(tokens * _SEEDS[0]).sum(dtype=np.uint64)]).tobytes())
-                bands.append(_bands(tokens).view(np.int64) if n else None)
+                bands.append(_bands(tokens).view(np.int64))
                 if len(values):
                     at = np.minimum(np.searchsorted(values, tokens), len(values) - 1)
                     common = values[at] == tokens
                     tokens = np.concatenate([tokens[~common], frequent[np.sort(by_value[at[common]])]])
                 firsts.append(tokens[: n - -(-PERCENT * n // 100) + SHARED].view(np.int64))
             yield pa.record_batch(
-                [ids, pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "bands", "firsts"],
+                [ids, pa.array(map(len, sets), pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "bands", "firsts"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, bands array<long>, firsts array<long>")
+    return docs.mapInArrow(run, "doc_id long, n long, bands array<long>, firsts array<long>")
 
 
 def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +113,8 @@ def _room(a: Column, b: Column) -> Column:
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose whole shingle sets are similar."""
     pairs = stored(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Stored, so that its size is known: few ids are broadcast, many are joined by a shuffle.
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().sortWithinPartitions("doc_id"), "needed")
     sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, tokens array<long>"), "shingle-sets")
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in ("a", "b"))
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
@@ -118,15 +131,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    described = stored(describe(docs, frequent_tokens(docs)), "described")
-    repeated = described.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").limit(1).count()
-    if repeated:
-        docs = docs.groupBy("doc_id").agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text"))
-        described = stored(describe(docs, frequent_tokens(docs)), "described")
-    classes = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    members = stored(described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "members")
-    firsts = members.where("doc_id = first AND n_shingles > 0").select("doc_id")
-    single = stored(described.join(firsts, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("n"), "bands", "firsts"), "classes")
+    surveyed = survey(docs)
+    if surveyed.where("set_key IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count():
+        docs = stored(docs.groupBy("doc_id").agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text")), "single-texts")
+        surveyed = survey(docs)
+    sets = surveyed.where("set_key IS NOT NULL")
+    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    members = stored(sets.join(classes, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "members")
+    copies = stored(members.where("doc_id <> first").select("doc_id").sortWithinPartitions("doc_id"), "copies")
+    single = stored(describe(docs.join(copies, "doc_id", "left_anti"), frequent_tokens(surveyed)), "classes")
 
     buckets = single.select("doc_id", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
@@ -137,8 +150,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     grouped = single.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     matrix = grouped.select("doc_id", "n", F.coalesce("component", "doc_id").alias("grp"), F.posexplode("firsts").alias("at", "token"))
     # A token in the union of one group alone opens nothing.
-    spread = matrix.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("token")
-    matrix = matrix.join(spread, "token", "left_semi")
+    holders = Window.partitionBy("token")
+    matrix = matrix.select("*", F.min("grp").over(holders).alias("low"), F.max("grp").over(holders).alias("high")).where("low < high")
     x, y = (matrix.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "n", "grp", "at"))) for k in ("x", "y"))
     # Sizes fit, and the tokens after this one suffice for what the pair needs besides those before it.
     fits = (
@@ -162,8 +175,10 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     The document with the smallest doc_id stays, and of rows that repeat its
     doc_id the one with the longest text. Rows without a doc_id stay.
     """
-    kept = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    longest = Window.partitionBy("id").orderBy(F.length("text").desc(), F.desc("text"))
-    chosen = rows.join(kept, "id", "left_semi").withColumn("place", F.row_number().over(longest)).where("place = 1")
-    return chosen.select("row.*").unionByName(docs.where("doc_id IS NULL"))
+    gone = stored(similar_documents(docs).where("doc_id <> component_id").select("doc_id").sortWithinPartitions("doc_id"), "similar")
+    rows = docs.join(gone.withColumnRenamed("doc_id", "gone_id"), F.col("doc_id") == F.col("gone_id"), "left_anti")
+    if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count():
+        return rows
+    longest = Window.partitionBy("row.doc_id").orderBy(F.length("row.text").desc_nulls_last(), F.desc("row.text"))
+    placed = rows.select(F.struct("*").alias("row")).withColumn("place", F.row_number().over(longest))
+    return placed.where("place = 1 OR row.doc_id IS NULL").select("row.*")
