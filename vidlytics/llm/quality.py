@@ -92,7 +92,8 @@ def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     name, unnamed = F.coalesce(F.col("source").cast("string"), F.lit("")), F.isnull("source")
     measured = stored(measure(docs, keep).select("*", name.alias("name"), unnamed.alias("unnamed"), hard_failure().alias("base_failed"), soft_failure().alias("soft_failed")), "quality")
-    hosts = host_verdicts(measured).select("name", "unnamed", "bad_host")
+    # Stored, so that its size is known: few hosts are broadcast and the rows stay where they are.
+    hosts = stored(host_verdicts(measured).select("name", "unnamed", "bad_host"), "hosts")
     kept = ~F.col("base_failed") & ~(F.col("bad_host") & F.col("soft_failed"))
     return measured.join(hosts, ["name", "unnamed"]).select("row", *MEASURES, "base_failed", "bad_host", kept.alias("kept"))
 
