@@ -148,5 +148,6 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Documents are matched by their text, so repeated and missing ids do no harm.
     """
     mark = F.unhex(F.md5(text_or_empty("text")))
-    leaked = find_leaks(docs, benchmark, mark).select(F.col("key").alias("leaked_text")).distinct()
+    # Stored, so that its size is known: few keys are broadcast and the documents stay where they are.
+    leaked = stored(find_leaks(docs, benchmark, mark).select(F.col("key").alias("leaked_text")).distinct(), "leaked")
     return docs.join(leaked, mark == F.col("leaked_text"), "left_anti")
