@@ -70,9 +70,11 @@ def frequent_tokens(surveyed: DataFrame) -> np.ndarray:
     return top["token"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
 
 
-def _bands(tokens: np.ndarray) -> np.ndarray:
-    least = np.array([mixed(tokens * s).min() for s in _SEEDS]).reshape(BANDS, ROWS)
-    return mixed((least * _SEEDS.reshape(BANDS, ROWS)).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+def _bands(sets: list[np.ndarray]) -> np.ndarray:
+    """The band keys of each of the non-empty ``sets``, all sets at once; tokens are random bits, so a product orders them anew."""
+    tokens, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
+    least = np.stack([np.minimum.reduceat(tokens * s, starts) for s in _SEEDS], axis=1).reshape(-1, BANDS, ROWS)
+    return mixed((mixed(least) * _SEEDS.reshape(BANDS, ROWS)).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
 def describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -83,10 +85,9 @@ def describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _set_batches(batches):
             ids, sets = ids.filter(pa.array([len(x) > 0 for x in sets])), [x for x in sets if len(x)]
-            bands, firsts = [], []
+            bands, firsts = list(_bands(sets).view(np.int64)) if sets else [], []
             for tokens in sets:
                 n = len(tokens)
-                bands.append(_bands(tokens).view(np.int64))
                 if len(values):
                     at = np.minimum(np.searchsorted(values, tokens), len(values) - 1)
                     common = values[at] == tokens
