@@ -45,7 +45,8 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_documents(docs):
+def linked_groups(docs):
+    """Size of the shingle set and group of each document, by comparing all pairs with a common shingle."""
     sets = {r.doc_id: shingles(r.text) for r in docs.collect() if r.doc_id is not None}
     root = {i: i for i in sets}
 
@@ -63,13 +64,40 @@ def test_similar_documents(docs):
         if 100 * n >= 80 * (len(sets[i]) + len(sets[j]) - n):
             a, b = sorted((find(i), find(j)))
             root[b] = a
-    want = {i: (len(s), find(i)) for i, s in sets.items()}
+    return {i: (len(s), find(i)) for i, s in sets.items()}
+
+
+def test_similar_documents(docs):
+    want = linked_groups(docs)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()} == want
     kept = distinct_documents(docs)
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect() if r.doc_id is not None) == Counter({c for _, c in want.values()})
 
 
+def test_similar_documents_with_common_passages(spark):
+    """Texts made up for the test: all share a passage, and variants lie on both sides of the limit."""
+    rng = random.Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    passage, texts = words(40), []
+    for size in (60, 200, 400, 900):
+        for _ in range(12):
+            text = [*words(size // 2), *passage, *words(size // 2)]
+            texts.append(text)
+            for changes in (0.015, 0.02, 0.023, 0.026):
+                variant = list(text)
+                for i in rng.sample(range(len(text)), int(changes * len(text))):
+                    variant[i] = "changed"
+                texts.append(variant)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    want = linked_groups(rows)
+    assert 60 < len({c for _, c in want.values()}) < 200
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(rows).collect()} == want
+
+
 def test_suffix_ranks():
     rng = random.Random(3)
     for _ in range(300):

@@ -30,10 +30,14 @@ from vidlytics.llm.shingles import mixed, shingle_sets
 PERCENT = 80
 # Min-hash bands and values in each: a pair at 0.9 shares a bucket in nearly all cases.
 BANDS, ROWS = 10, 4
-# Tokens that two similar classes share at least among their first ones.
+# Tokens that two similar classes share at least among those they are matched by.
 SHARED = 3
+# More of the first tokens (percent of a set's size), so that each class can do without its most held ones.
+SPARE = 4
 # Tokens kept as frequent; only their order depends on it, never the links.
-FREQUENT = 100_000
+FREQUENT = 250_000
+# Tokens among which a task looks for frequent ones at a time. In small blocks, tokens of a few dozen documents would not stand out.
+BLOCK = 2_000_000
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -43,20 +47,29 @@ def _set_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
 
 
 def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document with the key of its set, and one for each token that stands out within some hundred documents."""
+    """A row for each document with the key of its set, and one for each token that stands out within a block of different sets."""
+    types = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.binary(), "token": pa.int64(), "n": pa.int64()}
+
+    def rows(**columns: Iterable) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.record_batch([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in types.items()], names=list(types))
+
+    def standing_out(block: dict[bytes, np.ndarray]) -> pa.RecordBatch:
+        tokens, counts = np.unique(np.concatenate([*block.values()]), return_counts=True)
+        often = counts >= 3 if len(block) > 20 else np.zeros(len(counts), bool)
+        return rows(token=tokens[often].view(np.int64), n=counts[often].astype(np.int64))
+
+    block, held = {}, 0
     for ids, sets in _set_batches(batches):
-        tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= 3 if len(sets) > 20 else np.zeros(len(counts), bool)
         keys = [np.array([x.sum(dtype=np.uint64), mixed(x * _SEEDS[0]).sum(dtype=np.uint64)]).tobytes() for x in sets]
-        columns = (
-            (ids.cast(pa.int64()), pa.int64()), (pa.array(map(len, sets), pa.int64()), pa.int64()), (pa.array(keys, pa.binary()), pa.binary()),
-            (pa.array(tokens[often].view(np.int64)), pa.int64()), (pa.array(counts[often].astype(np.int64)), pa.int64()),
-        )
-        rows, n = len(ids), int(often.sum())
-        yield pa.record_batch(
-            [pa.concat_arrays([c, pa.nulls(n, t)] if k < 3 else [pa.nulls(rows, t), c]) for k, (c, t) in enumerate(columns)],
-            names=["doc_id", "n_shingles", "set_key", "token", "n"],
-        )
+        yield rows(doc_id=ids.to_pylist(), n_shingles=[*map(len, sets)], set_key=keys)
+        block |= zip(keys, sets, strict=True)  # equal sets count once
+        held += sum(map(len, sets))
+        if held > BLOCK:
+            yield standing_out(block)
+            block, held = {}, 0
+    if block:
+        yield standing_out(block)
 
 
 def survey(docs: DataFrame) -> DataFrame:
@@ -92,7 +105,7 @@ def describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     at = np.minimum(np.searchsorted(values, tokens), len(values) - 1)
                     common = values[at] == tokens
                     tokens = np.concatenate([tokens[~common], frequent[np.sort(by_value[at[common]])]])
-                firsts.append(tokens[: n - -(-PERCENT * n // 100) + SHARED].view(np.int64))
+                firsts.append(tokens[: n - -(-PERCENT * n // 100) + SHARED - (-SPARE * n // 100)].view(np.int64))
             yield pa.record_batch(
                 [ids, pa.array(map(len, sets), pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
                 names=["doc_id", "n", "bands", "firsts"],
@@ -152,14 +165,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     matrix = grouped.select("doc_id", "n", F.coalesce("component", "doc_id").alias("grp"), F.posexplode("firsts").alias("at", "token"))
     # A token in the union of one group alone opens nothing.
     holders = Window.partitionBy("token")
-    matrix = matrix.select("*", F.min("grp").over(holders).alias("low"), F.max("grp").over(holders).alias("high")).where("low < high")
+    matrix = matrix.select(
+        "*", F.min("grp").over(holders).alias("low"), F.max("grp").over(holders).alias("high"), F.count("*").over(holders).alias("held")
+    ).where("low < high")
+    # Similar classes share SHARED + SPARE % of the smaller one among their first tokens. If each leaves out the most held ones, up to
+    # SPARE % of PERCENT % of its size, SHARED of them remain. This spares comparing all documents that have a passage in common.
+    most_held = Window.partitionBy("doc_id").orderBy(F.desc("held"), "token")
+    matrix = matrix.withColumn("rank", F.row_number().over(most_held)).where(10_000 * F.col("rank") > SPARE * PERCENT * F.col("n"))
     x, y = (matrix.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "n", "grp", "at"))) for k in ("x", "y"))
     # Sizes fit, and the tokens after this one suffice for what the pair needs besides those before it.
+    before = SHARED - 1 + F.ceil(SPARE * F.col("n_y") / 100)
     fits = (
         (F.col("grp_x") != F.col("grp_y"))
         & ((F.col("n_x") > F.col("n_y")) | ((F.col("n_x") == F.col("n_y")) & (F.col("doc_id_x") > F.col("doc_id_y"))))
         & (100 * F.col("n_y") >= PERCENT * F.col("n_x"))
-        & (F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y")) + SHARED - 1 >= _room(F.col("n_x"), F.col("n_y")))
+        & (F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y")) + before >= _room(F.col("n_x"), F.col("n_y")))
     )
     shared = x.join(y, "token").where(fits).groupBy("doc_id_x", "doc_id_y", "n_x", "n_y").count()
     enough = F.col("count") >= F.least(F.lit(SHARED), _room(F.col("n_x"), F.col("n_y")))
