@@ -8,12 +8,21 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from vidlytics.operators import daily_log as dl
 from vidlytics.operators import incremental as inc
 from vidlytics.operators import reports as rp
 from vidlytics.operators.catalog import last_viewed
-from vidlytics.operators.facts import device_pivot
+from vidlytics.operators.facts import (
+    DIMENSION_COLUMNS,
+    STAR_FACT_COLUMNS,
+    device_pivot,
+    latest_video_metadata,
+    star_facts,
+    star_join,
+    star_rows,
+)
 from vidlytics.operators.portal import webcast_attendance
 from vidlytics.operators.stats import exact_median
 
@@ -268,8 +277,6 @@ def test_prorata_allocation_sums_to_range_totals(spark):
 def test_prorata_totals_hold_on_the_tables(spark, data_dir):
     import os
 
-    from pyspark.sql import functions as F
-
     from vidlytics.functions.core import parse_day
     from vidlytics.operators.portal import _range_total, portal_video_daily
     from vidlytics.functions.labels import VIDEO_DEVICES
@@ -331,3 +338,25 @@ def test_refresh_worklist_rules_and_floor(spark):
     floored = {r.video_id: r.refresh_from
                for r in inc.refresh_worklist(enriched, daily, year=2025, as_of="2025-12-20", floor="created_at").collect()}
     assert floored["part"] == dt.date(2025, 3, 10) and floored["never"] == dt.date(2025, 5, 5)
+
+
+def test_star_rows_equal_the_joined_star(spark):
+    kinds = {"video_id": "string", "account_id": "string", "date": "date", "name": "string", "video_view": "bigint", "video_duration": "bigint"}
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    rows = [
+        ("v", "a", days[0], "old", 1, 1000),
+        ("v", "a", days[2], None, 2, 1500),  # the latest name is missing
+        ("v", "b", days[1], "other account", 3, 2000),
+        ("w", "a", days[0], "first", 4, None),
+        ("w", "b", days[0], "greater account", 5, 500),
+        (None, "a", days[0], "no video", 6, 100),
+    ]
+    daily = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in kinds.items()))
+    rest = {*DIMENSION_COLUMNS, *STAR_FACT_COLUMNS} - {*kinds, "year", "video_duration_seconds"}
+    daily = daily.select("*", *[F.lit(None).cast("string").alias(c) for c in sorted(rest)])
+    star, joined = star_rows(daily), star_join(star_facts(daily), latest_video_metadata(daily))
+    assert star.columns == joined.columns
+    assert sorted(map(tuple, star.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
+    assert {(r.video_view, r.name, r.video_duration_seconds) for r in star.collect()} == {
+        (1, None, 1.5), (2, None, 1.5), (3, None, 1.5), (4, "greater account", 0.5), (5, "greater account", 0.5),
+    }

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlytics.functions.core import empty_to_null, nonblank, parse_day, ts_lit
@@ -363,6 +363,24 @@ def star_join(facts: DataFrame, dims: DataFrame, cols: Sequence[str] | None = No
     return facts.join(dims.select("video_id", *keep), ["video_id"], "inner")
 
 
+def star_rows(daily: DataFrame) -> DataFrame:
+    """Fact rows with their video's latest attributes: :func:`star_join` of the published star, in one pass over ``daily``.
+
+    The window holds one video's days. Attributes that a report does not read
+    drop out of it, and without any the pass needs no shuffle.
+    """
+    video = Window.partitionBy("video_id")
+    latest = {
+        c: F.max_by(c, F.struct("date", "account_id")).over(video)
+        for c in DIMENSION_COLUMNS if c not in ("video_id", "video_duration_seconds")
+    }
+    rows = daily.where(F.col("video_id").isNotNull()).withColumn("year", F.year("date").cast("int"))
+    rows = rows.select(*STAR_FACT_COLUMNS, *[value.alias(c) for c, value in latest.items()])
+    return rows.withColumn("video_duration_seconds", (F.col("video_duration") / F.lit(1000.0)).cast("double")).select(
+        *STAR_FACT_COLUMNS, *DIMENSION_COLUMNS[1:]
+    )
+
+
 # The star (facts joined to the video dimension) in DuckDB, for the star reports.
 STAR_SQL = f"""
 WITH d AS ({DAILY_FACTS_SQL}),

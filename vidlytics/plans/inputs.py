@@ -11,9 +11,7 @@ from vidlytics.operators.facts import (
     build_daily_facts,
     daily_columns,
     device_pivot,
-    latest_video_metadata,
-    star_facts,
-    star_join,
+    star_rows,
 )
 from vidlytics.sources.tables import Tables
 
@@ -44,6 +42,5 @@ def daily_table(t: Tables, run_time: str | None = RUN_TIME) -> DataFrame:
 
 
 def star_table(t: Tables) -> DataFrame:
-    """Star facts joined to the video dimension (S in the report docstrings)."""
-    wide = daily_wide(t)
-    return star_join(star_facts(wide), latest_video_metadata(wide))
+    """Star facts with the attributes of the video dimension (S in the report docstrings)."""
+    return star_rows(daily_wide(t))
