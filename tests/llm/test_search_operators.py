@@ -146,6 +146,35 @@ def test_benchmark_leaks_in_odd_rows(spark):
     assert find_leaks(frame(spark, []), items).count() == find_leaks(frame(spark, rows), items.limit(0)).count() == 0
 
 
+def best_similarity(words, item):
+    """The highest weighted similarity of ``item`` and any window of as many words, trying all."""
+
+    def counted(part):
+        return Counter(tuple(part[i : i + 5]) for i in range(len(part) - 4))
+
+    want = counted(item)
+    return max((counted(words[i : i + len(item)]) & want).total() / (counted(words[i : i + len(item)]) | want).total() for i in range(len(words) - 4))
+
+
+def leaks_by_trying_all(docs, items):
+    return {(i, k) for i, words in docs.items() for k, item in items.items() if best_similarity(words, item) >= 0.8}
+
+
+def leaks_found(spark, docs, items):
+    rows, benchmark = ([(i, " ".join(words)) for i, words in x.items()] for x in (docs, items))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string"))
+    return {(r.key, r.item_id) for r in found.collect()}
+
+
+def test_benchmark_items_that_overlap_or_lie_in_each_other(spark):
+    text = [f"w{i}" for i in range(120)]
+    items = {1: text[:50], 2: text[40:90], 3: text[55:75], 4: text[30:120], 5: text[10:20] * 3}
+    docs = {1: text[20:90], 2: ["before", *text[35:95], "after"], 3: text[50:80], 4: text, 5: text[45:70] + text[10:20] * 4, 6: text[60:70]}
+    want = leaks_by_trying_all(docs, items)
+    assert {(1, 2), (2, 2), (2, 3), (3, 3), (4, 4), (5, 5)} <= want
+    assert leaks_found(spark, docs, items) == want
+
+
 def test_secret_patterns(docs):
     want = Counter()
     for r in docs.collect():

@@ -1,16 +1,14 @@
 """Benchmark items inside documents.
 
-Documents are compared with benchmark items window by window, a window having as
-many words as the item:
-
-1. A bit array of fixed size marks the shingles of all items. Windows start
-   where a run of marked shingles starts, and need enough marked shingles
-   for the similarity asked for; others can't match.
-2. Windows and items get 64-bit SimHash fingerprints. They are split into one
-   block more than the allowed number of different bits, so that any two
-   fingerprints within that distance have an equal block to join on.
-3. Candidates are compared exactly by their shingles, weighted by how often
-   each occurs.
+A document has an item if some window with as many words as the item has nearly
+the same shingles, weighted by how often each occurs. The search is exact:
+
+1. A bit array of fixed size marks the shingles of all items. Only stretches of
+   documents are kept where some window, at any place and of any item's
+   length, has enough marked shingles for the similarity asked for.
+2. An item can lack few of its shingles, so a stretch that has the item has at
+   least one of any few more than that. The rarest ones serve as keys to join on.
+3. Each item found this way is compared with all windows of the stretch.
 """
 
 from __future__ import annotations
@@ -19,24 +17,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlytics.llm.common import pieces, stored, text_or_empty
 from vidlytics.llm.shingles import WORDS, windows, word_hashes
 
 SIMILARITY = 0.8
-# Fingerprints of similar windows differ in at most this many of 64 bits, about.
-RADIUS = 11
-BLOCKS = RADIUS + 1
 MARK_BITS = 25  # the bit array takes 4 MB, whatever the benchmark's size
-_FINGERPRINT = "words int, fingerprint long, shingles array<long>"
-
-
-def fingerprint(words: np.ndarray) -> int:
-    """SimHash of word hashes: each bit as most words have it."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    return int(np.packbits(2 * bits.sum(axis=0) > len(words)).view(np.int64)[0])
+STRETCH = 4096  # window starts in one stretch, at most
 
 
 def _describe_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,27 +33,33 @@ def _describe_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         words, firsts = word_hashes(batch.column("text"))
         each = [words[a:b] for a, b in zip(firsts, firsts[1:], strict=False)]
         yield pa.record_batch(
-            [
-                batch.column("item_id"), pa.array(map(len, each), pa.int32()),
-                pa.array([fingerprint(w) if len(w) else 0 for w in each], pa.int64()), pa.array([windows(w).view(np.int64) for w in each], pa.list_(pa.int64())),
-            ],
-            names=["item_id", "words", "fingerprint", "shingles"],
+            [batch.column("item_id"), pa.array(map(len, each), pa.int32()), pa.array([windows(w).view(np.int64) for w in each], pa.list_(pa.int64()))],
+            names=["item_id", "words", "item_shingles"],
         )
 
 
 def _marks(items: DataFrame) -> np.ndarray:
     """The bit array of all shingles of the items; its rows come to the driver in a fixed number."""
     place = F.shiftrightunsigned("shingle", 64 - MARK_BITS) + 1
-    rows = items.select(F.explode("shingles").alias("shingle")).select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    rows = items.select(F.explode("item_shingles").alias("shingle")).select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
     for bucket, bits in rows.collect():
         marks[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(bits, np.uint8)
     return marks
 
 
-def _candidate_windows(docs: DataFrame, marks: np.ndarray, lengths: np.ndarray) -> DataFrame:
-    """Windows of ``docs`` (key, text) that have enough marked shingles: key, start, words, fingerprint, shingles."""
-    needed = np.ceil(SIMILARITY * (lengths - WORDS + 1) - 1e-9).astype(int)
+def _keys(items: DataFrame) -> DataFrame:
+    """The rarest shingles of each item, one more than a similar window can lack: shingle, item."""
+    each = items.select("item", F.size("item_shingles").alias("n"), F.explode("item_shingles").alias("shingle"))
+    holders = each.groupBy("shingle").agg(F.count("*").alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("holders", "shingle"))
+    lacking = F.floor(F.col("n") * (1 - SIMILARITY) + 1e-9)
+    return each.join(holders, "shingle").withColumn("rank", rank).where(F.col("rank") <= lacking + 1).select("shingle", "item").distinct()
+
+
+def _stretches(docs: DataFrame, marks: np.ndarray, lengths: np.ndarray) -> DataFrame:
+    """Stretches of ``docs`` (key, text) with enough marked shingles for an item: key, start, rest (shingles up to the text's end), shingles."""
+    longest = int(lengths.max(initial=WORDS))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, most_bytes=2_000_000):
@@ -78,40 +73,61 @@ def _candidate_windows(docs: DataFrame, marks: np.ndarray, lengths: np.ndarray)
                 cut = firsts[1:-1] - k
                 marked[cut[(cut >= 0) & (cut < len(marked))]] = 0
             before = np.concatenate([[0], np.cumsum(marked, dtype=np.int64)])
-            starts = np.flatnonzero(marked & np.concatenate([[1], 1 - marked[:-1]]).astype(np.uint8))
+            # A window that starts with a foreign shingle is no better than the next one.
+            starts = np.flatnonzero(marked)
             rows = np.searchsorted(firsts, starts, side="right") - 1
+            ends = firsts[rows + 1] - WORDS + 1
+            reach = np.zeros(len(starts), np.int64)  # end of the longest window that may have an item
+            for n in (lengths - WORDS + 1).tolist():
+                stop = np.minimum(starts + n, ends)
+                enough = (1 + SIMILARITY) * (before[stop] - before[starts]) >= SIMILARITY * (stop - starts + n) - 1e-9
+                reach[enough] = stop[enough]
+            kept = np.flatnonzero(reach)
+            if not len(kept):
+                continue
+            starts, rows, ends, reach = starts[kept], rows[kept], ends[kept], np.maximum.accumulate(reach[kept])
             found = []
-            for s, row in zip(starts.tolist(), rows.tolist(), strict=True):
-                end = firsts[row + 1]
-                n = np.minimum(s + lengths, end) - WORDS + 1
-                for length in lengths[before[n] - before[s] >= needed].tolist():
-                    stop = min(s + length, end)
-                    found.append((row, s - firsts[row], length, fingerprint(words[s:stop]), all_shingles[s : stop - WORDS + 1].view(np.int64)))
-            if found:
-                at, start, length, prints, shingles = zip(*found, strict=True)
-                yield pa.record_batch(
-                    [batch.column("key").take(pa.array(at)), pa.array(start, pa.int64()), pa.array(length, pa.int32()), pa.array(prints, pa.int64()), pa.array(shingles, pa.list_(pa.int64()))],
-                    names=["key", "start", "words", "fingerprint", "shingles"],
-                )
-
-    return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, start long, {_FINGERPRINT}")
-
-
-def _bits(value: str, block: str) -> str:
-    """SQL for the bits of a fingerprint in one of the ``BLOCKS`` parts that its 64 bits are cut into."""
-    start, end = f"cast({block} * 64 div {BLOCKS} as int)", f"cast(({block} + 1) * 64 div {BLOCKS} as int)"
-    return f"(shiftrightunsigned({value}, {start}) & (shiftleft(1L, {end} - {start}) - 1))"
-
-
-def _weighted_similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in np.split(np.arange(len(starts)), np.flatnonzero(starts[1:] >= reach[:-1]) + 1):
+                first, last, row, end = starts[part[0]], reach[part[-1]], rows[part[0]], ends[part[0]]
+                for s in range(first, starts[part[-1]] + 1, STRETCH):
+                    found.append((row, s - firsts[row], end - s, all_shingles[s : min(last, s + STRETCH + longest)].view(np.int64)))
+            at, start, rest, shingles = zip(*found, strict=True)
+            yield pa.record_batch(
+                [batch.column("key").take(pa.array(at)), pa.array(start, pa.int64()), pa.array(rest, pa.int64()), pa.array(shingles, pa.list_(pa.int64()))],
+                names=["key", "start", "rest", "shingles"],
+            )
+
+    return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, start long, rest long, shingles array<long>")
+
+
+def best_window(shingles: np.ndarray, rest: int, item: np.ndarray) -> tuple[int, float]:
+    """Start and weighted similarity of the window most like ``item``, the first of equal ones."""
+    values, counts = np.unique(item, return_counts=True)
+    which = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+    starts = np.flatnonzero(values[which] == shingles)
+    if not len(starts):
+        return 0, 0.0
+    # A shingle counts in the windows around it that don't have it as often as the item already.
+    order = starts[np.argsort(which[starts], kind="stable")]
+    kind = which[order]
+    earlier = np.arange(len(order)) - counts[kind]
+    full = (earlier >= 0) & (kind[earlier] == kind)
+    since = np.maximum(np.where(full, order[earlier] + 1, 0), order - len(item) + 1)
+    common = np.cumsum(np.bincount(since, minlength=len(shingles) + 1) - np.bincount(order + 1, minlength=len(shingles) + 1))[starts]
+    similarity = common / (np.minimum(len(item), rest - starts) + len(item) - common)
+    best = int(similarity.argmax())
+    return int(starts[best]), float(similarity[best])
+
+
+def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for a, b in zip(batch.column("shingles"), batch.column("item_shingles"), strict=True):
-            a, b = a.values.to_numpy(), b.values.to_numpy()
-            _, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-            x, y = np.bincount(at[: len(a)], minlength=at.max() + 1), np.bincount(at[len(a) :], minlength=at.max() + 1)
-            out.append(float(np.minimum(x, y).sum() / np.maximum(x, y).sum()))
-        yield pa.record_batch([batch.column("key"), batch.column("item_id"), batch.column("start"), batch.column("words"), pa.array(out, pa.float64())], names=["key", "item_id", "start", "words", "similarity"])
+        columns = (batch.column(k) for k in ("shingles", "rest", "item_shingles"))
+        found = [best_window(a.values.to_numpy(), rest.as_py(), b.values.to_numpy()) for a, rest, b in zip(*columns, strict=True)]
+        starts = np.array([s for s, _ in found], np.int64) + batch.column("start").to_numpy()
+        yield pa.record_batch(
+            [batch.column("key"), batch.column("item_id"), pa.array(starts), batch.column("words"), pa.array([x for _, x in found], pa.float64())],
+            names=["key", "item_id", "start", "words", "similarity"],
+        )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str | Column = "doc_id") -> DataFrame:
@@ -123,21 +139,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str | Column = "doc_i
     """
     items = stored(
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty("text").alias("text"))
-        .mapInArrow(_describe_items, f"item_id long, {_FINGERPRINT}").where(F.col("words") >= WORDS), "benchmark",
+        .mapInArrow(_describe_items, "item_id long, words int, item_shingles array<long>").where(F.col("words") >= WORDS)
+        .withColumn("item", F.monotonically_increasing_id()), "benchmark",
     )
     lengths = np.array(sorted(r.words for r in items.select("words").distinct().collect()), np.int64)
     texts = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), text_or_empty("text").alias("text"))
-    found = stored(_candidate_windows(texts, _marks(items), lengths), "windows")
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")
-    bits = F.expr(_bits("fingerprint", "block"))
-    window_blocks = found.select("*", blocks).withColumn("bits", bits)
-    item_blocks = items.select("item_id", "words", "fingerprint", F.col("shingles").alias("item_shingles"), blocks).withColumn("bits", bits)
-    different = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print")))
-    # A pair may share several blocks; the first of them speaks for it.
-    earlier = F.expr(f"exists(sequence(0, {BLOCKS - 1}), i -> i < block AND {_bits('fingerprint ^ item_print', 'i')} = 0)")
-    candidates = window_blocks.join(item_blocks.withColumnRenamed("fingerprint", "item_print"), ["words", "block", "bits"]).where((different <= RADIUS) & ~earlier)
+    # Stored, as the numbers of the rows must stay the same.
+    found = stored(_stretches(texts, _marks(items), lengths).withColumn("stretch", F.monotonically_increasing_id()), "stretches")
+    keys = stored(_keys(items), "benchmark-keys")
+    pairs = found.select("stretch", F.explode("shingles").alias("shingle")).join(keys, "shingle").select("stretch", "item").distinct()
     schema = f"key {found.schema['key'].dataType.simpleString()}, item_id long, start long, words int, similarity double"
-    compared = candidates.select("key", "item_id", "start", "words", "shingles", "item_shingles").mapInArrow(_weighted_similarity, schema)
+    candidates = pairs.join(found, "stretch").join(items, "item")
+    compared = candidates.select("key", "item_id", "start", "rest", "words", "shingles", "item_shingles").mapInArrow(_compared, schema)
     best = F.max_by(F.struct("start", "words", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     return compared.where(F.col("similarity") >= SIMILARITY).groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
 
