@@ -175,6 +175,19 @@ def test_benchmark_items_that_overlap_or_lie_in_each_other(spark):
     assert leaks_found(spark, docs, items) == want
 
 
+def test_benchmark_items_without_their_last_words(spark):
+    """Made-up items, cut so that they are just above the limit of similarity."""
+    rng = random.Random(7)
+    items, docs = {}, {}
+    for i in range(300):
+        size = (30, 40, 100, 400)[i % 4]
+        items[i] = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        cut = items[i][: size - int(0.1 * (size - 4))]
+        docs[i] = [f"before{i}", *cut, *(f"after{i}x{k}" for k in range(size))]
+    assert all(0.8 <= best_similarity(docs[i][:450], items[i]) <= 0.87 for i in range(0, 300, 25))
+    assert leaks_found(spark, docs, items) == {(i, i) for i in items}
+
+
 def test_secret_patterns(docs):
     want = Counter()
     for r in docs.collect():
