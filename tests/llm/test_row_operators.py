@@ -11,7 +11,7 @@ from rows import ODD, frame
 from tokenizers import Tokenizer
 
 from vidlytics.llm.common import texts_of, tokenizer_path
-from vidlytics.llm.personal_data import personal_data_digest
+from vidlytics.llm.personal_data import find_personal_data, personal_data_digest
 from vidlytics.llm.quality import judge
 from vidlytics.llm.sequences import crc32_of, document_digests, read_sequence, write_sequences
 from vidlytics.llm.token_counts import count_tokens
@@ -64,6 +64,20 @@ def test_bank_accounts_need_a_valid_checksum(spark):
     assert found == ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
 
 
+def test_bank_accounts_end_where_their_country_says(spark):
+    """Made-up sentences around well-known sample accounts."""
+    accounts = {
+        "DE89 3704 0044 0532 0130 00 Please pay": ["DE89 3704 0044 0532 0130 00"],
+        "to DE89370400440532013000 BIC COBADEFF": ["DE89370400440532013000"],
+        "é NO93 8601 1117 947 2 or GB82 WEST 1234 5698 7654 32 FR14 2004 1010 0505 0001 3M02 606 X": ["NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"],
+        "Form AT12 3456 DE89 3704 0044 0532 0130 00": ["DE89 3704 0044 0532 0130 00"],
+        "DE89370400440532013001 DE893704004405320130001 ZZ89370400440532013000": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(accounts)), "doc_id long, text string")
+    found = {r.doc_id: [(x.value, x.start, x.end) for x in r.iban] for r in find_personal_data(rows).collect()}
+    assert found == {i: [(x, t.index(x), t.index(x) + len(x)) for x in want] for i, (t, want) in enumerate(accounts.items())}
+
+
 def measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(zip(words, words[1:], words[2:]))

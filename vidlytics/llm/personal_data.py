@@ -30,15 +30,24 @@ class Kind:
     pattern: str
     context: str  # words that make a match more likely when they stand before it
     base_score: float
+    ahead: bool = False  # the pattern only looks ahead at its first group, so that a match that fails its check hides no other
 
 
 _LOCAL = "A-Za-z0-9._%+-"
+# Characters of an IBAN in each country that has them.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "(?:" + "|".join(rf"(?:{'|'.join(c.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items()) + r")\b"
 KINDS = (
     Kind("email", rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", r"mail|contact|write", 0.9),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", r"\bip\b|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", r"card|visa|credit|pay", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"phone|call|tel|mobile|fax", 0.6),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", r"iban|account|bank|transfer", 0.8),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9])(?=({_IBAN}))", r"iban|account|bank|transfer", 0.8, ahead=True),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -76,27 +85,32 @@ def confirmed(kind: str, value: Column) -> Column:
         return F.length(digits).between(9, 15)
     if kind == "iban":
         account = F.replace(value, F.lit(" "), F.lit(""))
-        return F.when(F.length(account).between(15, 34), mod97_valid(account)).otherwise(False)
+        return mod97_valid(account)
     return F.lit(True)
 
 
 def spans_of(kind: Kind, text: Column) -> Column:
     """Confirmed spans of one kind, in order: start and end in code points (end exclusive), value, score."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
+    # A match of no length at the very start would not split the text, so a space goes before it.
+    searched = F.concat(F.lit(" "), text) if kind.ahead else text
+    matches, gaps = F.regexp_extract_all(searched, F.lit(kind.pattern), F.lit(int(kind.ahead))), F.split(searched, kind.pattern, -1)
     # The stretch before each match: its length and its last characters.
     steps = F.zip_with(
         F.slice(gaps, F.lit(1), F.size(gaps) - 1), matches,
         lambda gap, value: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("context"), value.alias("value")),
     )
-    nothing = F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,value:string,score:double>>) as found)")
+    nothing = F.expr(f"struct({-int(kind.ahead)} as at, cast(array() as array<struct<start:int,end:int,value:string,score:double>>) as found)")
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
         end = start + F.length(x["value"])
         near = F.when(F.lower(x["context"]).rlike(kind.context), F.lit(0.1)).otherwise(0.0)
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), (near + kind.base_score).alias("score"))
-        found = F.when(confirmed(kind.name, x["value"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        right = confirmed(kind.name, x["value"])
+        if kind.ahead:
+            right &= F.coalesce(F.get(state["found"], F.size(state["found"]) - 1)["end"] <= start, F.lit(True))
+        found = F.when(right, F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct((start if kind.ahead else end).alias("at"), found.alias("found"))
 
     return F.when(text.rlike(kind.pattern), F.aggregate(steps, nothing, step, lambda state: state["found"])).otherwise(nothing["found"])
 
