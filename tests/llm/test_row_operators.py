@@ -104,6 +104,23 @@ def test_a_bad_host_loses_only_documents_that_fail_a_rule(spark):
     assert kept == {30, 31} | set(range(40, 70))
 
 
+def test_clear_failures_go_on_ordinary_hosts_too(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, good + (" #" * 30 if i % 20 == 0 else " #" * 7 if i % 20 == 1 else ""), f"host{i % 7}") for i in range(400)]
+    judged = judge(frame(spark, rows)).select("row.doc_id", "kept", "bad_host").collect()
+    assert not any(r.bad_host for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == set(range(0, 400, 20))
+
+
+def test_quality_verdicts_agree_with_labels(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    labels = texts_of(spark, folder, "labels").select("doc_id", "quality")
+    judged = judge(texts_of(spark, folder)).select("row.doc_id", "base_failed", "kept").join(labels, "doc_id").collect()
+    poor, clean = ([r for r in judged if r.quality == k] for k in (0, 1))
+    assert poor and sum(r.kept for r in poor) <= 0.02 * len(poor)
+    assert clean and all(r.kept or r.base_failed for r in clean)
+
+
 def test_token_counts_equal_the_library(docs):
     library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     extra = frame(docs.sparkSession, [(90, "a<|endoftext|>B <|startoftext|><|endoftext|>x <|nothing|>", None)])

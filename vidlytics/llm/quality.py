@@ -3,9 +3,10 @@
 Each document is measured and held against hard rules and soft rules. Failures
 of the soft rules are counted by host; a host's failure rate is shrunk towards
 the rate of all hosts with a beta prior fitted to the hosts themselves, so that
-a host with few documents is not judged by chance. On a host with a bad
-verdict, documents that fail a soft rule go too; documents that pass all rules
-stay wherever they come from. Only SQL functions are used.
+a host with few documents is not judged by chance. A document that fails a soft
+rule is scored by its host's rate and by how far it is beyond the limits: on a
+bad host any failure is enough, elsewhere only a clear one. Documents that pass
+all rules stay wherever they come from. Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from vidlytics.llm.common import WORD, stored, text_or_empty
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of the words
 BAD_HOST_RATE = 0.5
+EXCESS_WEIGHT = 0.5  # twice a soft limit counts as much as a bad host
 SYMBOLS = r"[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -70,6 +72,18 @@ def soft_failure() -> Column:
     )
 
 
+def soft_excess() -> Column:
+    """How far a text is beyond the soft limits, as a share of each limit, summed up.
+
+    Repeated lines add nothing of their own, as any long text has a few; the
+    repeated words tell how much of the text they are.
+    """
+    words = F.greatest(F.col("n_words"), F.lit(1))
+    length = F.greatest(F.col("word_chars") / words, F.lit(1.0))
+    parts = (10 * F.col("n_symbols") / words, 2.5 / length, length / 15, 100 * F.col("n_repeat_words") / (30 * words))
+    return sum((F.greatest(x - 1, F.lit(0.0)) for x in parts), F.lit(0.0))
+
+
 def host_verdicts(measured: DataFrame, bad_rate: float = BAD_HOST_RATE) -> DataFrame:
     """One row per host: name, unnamed (the NULL host), n_docs, n_failed, rate (shrunk) and bad_host."""
     failed = F.when(F.col("base_failed") | F.col("soft_failed"), 1).otherwise(0)
@@ -93,8 +107,9 @@ def judge(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     name, unnamed = F.coalesce(F.col("source").cast("string"), F.lit("")), F.isnull("source")
     measured = stored(measure(docs, keep).select("*", name.alias("name"), unnamed.alias("unnamed"), hard_failure().alias("base_failed"), soft_failure().alias("soft_failed")), "quality")
     # Stored, so that its size is known: few hosts are broadcast and the rows stay where they are.
-    hosts = stored(host_verdicts(measured).select("name", "unnamed", "bad_host"), "hosts")
-    kept = ~F.col("base_failed") & ~(F.col("bad_host") & F.col("soft_failed"))
+    hosts = stored(host_verdicts(measured).select("name", "unnamed", "rate", "bad_host"), "hosts")
+    poor = F.col("soft_failed") & (F.col("rate") + EXCESS_WEIGHT * soft_excess() > BAD_HOST_RATE)
+    kept = ~F.col("base_failed") & ~poor
     return measured.join(hosts, ["name", "unnamed"]).select("row", *MEASURES, "base_failed", "bad_host", kept.alias("kept"))
 
 
