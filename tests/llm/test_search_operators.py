@@ -15,7 +15,7 @@ import corpus_pipeline
 from vidlytics.llm.common import texts_of
 from vidlytics.llm.decontamination import clean_documents, find_leaks
 from vidlytics.llm.repeated_passages import drop_repeated_passages
-from vidlytics.llm.secrets import PATTERNS, Field, find_secrets, secrets_digest
+from vidlytics.llm.secrets import PATTERNS, Field, find_secrets, secrets_digest, train
 from vidlytics.llm.similar_documents import distinct_documents, similar_documents
 from vidlytics.llm.suffix_array import suffix_ranks
 
@@ -219,6 +219,15 @@ def test_the_field_finds_secrets_without_a_pattern(spark):
     assert right >= 45 and not any(found[i] for i in range(0, 200, 2))
 
 
+def test_the_field_is_trained_on_rare_secrets(spark, monkeypatch):
+    """Few made-up credentials in a table far larger than the sample."""
+    monkeypatch.setattr("vidlytics.llm.secrets.SAMPLE_DOCS", 20)
+    text = " ".join(WORDS)
+    rows = [(i, f"{text} password=x7Kq{i}Zp {text}" if i in (123, 777) else f"{text} {i}", "a") for i in range(2000)]
+    assert train(frame(spark, rows)) is not None
+    assert train(frame(spark, rows[:100])) is None
+
+
 def test_decoding_equals_the_best_of_all_paths():
     rng = np.random.default_rng(2)
     field = Field(rng.normal(size=(15, 3)), rng.normal(size=(3, 3)))

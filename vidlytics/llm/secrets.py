@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlytics.llm.common import pieces, text_or_empty
+from vidlytics.llm.common import pieces, stored, text_or_empty
 from vidlytics.llm.shingles import text_bytes
 
 PATTERNS = {
@@ -28,6 +28,8 @@ PATTERNS = {
     "hex": re.compile(r"[0-9a-f]{24,}"),
 }
 KINDS = (*PATTERNS, "secret")
+# Whether any of the patterns matches, for SQL.
+HAS_SECRET = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 # Words that tend to stand before a secret.
 TRIGGERS = frozenset("password passwd pwd pass secret token key apikey api_key auth credential credentials bearer login private".split())
 SAMPLE_DOCS = 20_000  # documents looked at for training
@@ -219,10 +221,15 @@ def _labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame) -> Field | None:
-    """A field trained on at most ``SAMPLE_DOCS`` documents, about; None if the patterns find nothing there."""
-    share = max(1, docs.count() // SAMPLE_DOCS)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    stretches = sample.select("text").mapInArrow(_labelled, "features array<long>, labels array<long>")
+    """A field trained on about ``SAMPLE_DOCS`` documents at most, half of them with secrets if there are so many; None if the patterns find nothing."""
+    known = F.col("text").rlike(HAS_SECRET)
+    counts = {r.known: r["count"] for r in docs.groupBy(known.alias("known")).count().collect()}
+    if not counts.get(True):
+        return None
+    with_secret, without = (max(1, -(-counts.get(k, 0) // (SAMPLE_DOCS // 2))) for k in (True, False))
+    place = F.xxhash64("doc_id", "text")
+    sample = docs.where(F.pmod(place, F.when(known, with_secret).otherwise(without)) == 0)
+    stretches = stored(sample.select("text").mapInArrow(_labelled, "features array<long>, labels array<long>"), "secret-stretches")
     order = F.xxhash64("features", "labels")
     secret = F.array_max("labels") > 0
     rows = [
