@@ -16,6 +16,7 @@ from vidlytics.llm.secrets import secrets_digest
 from vidlytics.llm.sequences import document_digests, sequence_folder, write_sequences
 from vidlytics.llm.similar_documents import similar_documents
 from vidlytics.llm.token_counts import count_tokens
+from vidlytics.llm.vector_codes import code_digests
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +73,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 bytes or more removed from each document because an earlier one has them."""
     cleaned = drop_repeated_passages(texts_of(spark, folder))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of the embeddings, with the error of each code and of each label."""
+    return code_digests(texts_of(spark, folder, "embeddings"))
