@@ -40,14 +40,14 @@ def docs(request, spark, data_dir):
     return frame(spark, ODD + variants()) if request.param == "odd rows" else texts_of(spark, f"{data_dir}/sf0.01")
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def linked_groups(docs):
+def linked_groups(docs, words=5, percent=80):
     """Size of the shingle set and group of each document, by comparing all pairs with a common shingle."""
-    sets = {r.doc_id: shingles(r.text) for r in docs.collect() if r.doc_id is not None}
+    sets = {r.doc_id: shingles(r.text, words) for r in docs.collect() if r.doc_id is not None}
     root = {i: i for i in sets}
 
     def find(i):
@@ -61,7 +61,7 @@ def linked_groups(docs):
             common.update((j, i) for j in holders[s])
             holders[s].append(i)
     for (i, j), n in common.items():
-        if 100 * n >= 80 * (len(sets[i]) + len(sets[j]) - n):
+        if 100 * n >= percent * (len(sets[i]) + len(sets[j]) - n):
             a, b = sorted((find(i), find(j)))
             root[b] = a
     return {i: (len(s), find(i)) for i, s in sets.items()}

@@ -9,6 +9,7 @@ from vidlytics.llm.common import texts_of, tokenizer_path
 from vidlytics.llm.decontamination import find_leaks
 from vidlytics.llm.line_dedup import drop_common_lines
 from vidlytics.llm.mixing import mix
+from vidlytics.llm.near_copies import near_copies as find_near_copies
 from vidlytics.llm.personal_data import personal_data_digest
 from vidlytics.llm.quality import MEASURES, judge
 from vidlytics.llm.repeated_passages import drop_repeated_passages
@@ -78,3 +79,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Eight-part codes of the embeddings, with the error of each code and of each label."""
     return code_digests(texts_of(spark, folder, "embeddings"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with at least 85% common three-word shingles, and the one kept of each."""
+    return find_near_copies(texts_of(spark, folder))
