@@ -5,10 +5,10 @@
    soon as every register holds a rank that later ones cannot beat.
 2. Bands of the signature put documents in buckets. Each is compared exactly
    with the first of its buckets; links are joined by union-find.
-3. What is left are links between groups that no first document showed. One
-   minus the similarity is a metric, so the distances known from step 2 tell
-   which groups can touch at all, and which of their members. Only those are
-   compared. A group is thus never compared pair by pair.
+3. What is left are links between groups that no first document showed. They
+   are searched among the documents of buckets that hold several groups: similar
+   ones share one of their rarest shingles, and hardly any others do. A group is
+   thus never compared pair by pair, and no link in a bucket is lost.
 
 Similar documents share a bucket in all but about one of 80,000 cases at 85%,
 and more surely above it. Every document in a bucket takes part.
@@ -31,7 +31,6 @@ WORDS = 3
 PERCENT = 85
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
-REACH = 1 - PERCENT / 100 + 1e-9  # the largest distance of a link
 _SEEDS = np.random.default_rng(31).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 _HALF = np.uint64(32)
 
@@ -90,69 +89,38 @@ def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), sets], names=["doc_id", "tokens"])
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with whether they are similar and their distance, from the full sets."""
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets are similar."""
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in ("a", "b"))
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    sized = pairs.join(right, "b").join(left, "a").select(*pairs.columns, common.alias("common"), (F.size("a_tokens") + F.size("b_tokens") - common).alias("either"))
-    return stored(sized.select(*pairs.columns, (100 * F.col("common") >= PERCENT * F.col("either")).alias("similar"), (1 - F.col("common") / F.col("either")).alias("distance")), "measured")
+    either = F.size("a_tokens") + F.size("b_tokens") - common
+    return stored(pairs.join(right, "b").join(left, "a").where(100 * common >= PERCENT * either).select("a", "b"), "links")
 
 
-def _grouped(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """``docs`` with their group by ``links``; a document without links is its own."""
-    groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
-    return stored(docs.join(groups, "doc_id", "left").withColumn("grp", F.coalesce("grp", "doc_id")), "groups")
+def _between_groups(buckets: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that lie in mixed buckets and share one of their rarest shingles.
 
-
-def _apart(pairs: DataFrame, groups: DataFrame, *, x: str = "x", y: str = "y") -> DataFrame:
-    """The rows of ``pairs`` whose documents ``x`` and ``y`` are still in different groups."""
-    one, two = (groups.select(F.col("doc_id").alias(k), F.col("grp").alias(f"{k}_grp")) for k in (x, y))
-    return pairs.join(one, x).join(two, y).where(f"{x}_grp <> {y}_grp").drop(f"{x}_grp", f"{y}_grp")
-
-
-def _between_groups(buckets: DataFrame, near: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between groups that comparing with the first document of each bucket did not show.
-
-    Each document has a centre: a first document it is similar to, or itself. If
-    two documents are similar, their centres are no further apart than the way
-    over both of them.
+    Two sets of n shingles in one order can only be similar if they meet within
+    the first 15% and one more, with enough shingles left after that place.
     """
-    links = near.where("similar").select("a", "b")
-    centres = near.where("similar").groupBy("b").agg(F.min(F.struct("a", "distance")).alias("centre"))
-    docs = sets.select("doc_id").join(centres.withColumnRenamed("b", "doc_id"), "doc_id", "left")
-    docs = docs.select("doc_id", F.coalesce("centre.a", "doc_id").alias("centre"), F.coalesce("centre.distance", F.lit(0.0)).alias("far"))
-    placed = _grouped(docs, links)
-
-    # Centres that meet in a bucket, of different groups.
-    meeting = buckets.select("band", "doc_id").join(placed, "doc_id").select("band", "centre", "grp").distinct()
-    several = meeting.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("band")
-    meeting = stored(meeting.join(several, "band"), "meeting")
-    one, two = (meeting.select("band", F.col("centre").alias(k), F.col("grp").alias(f"{k}_grp")) for k in ("a", "b"))
-    between = _measured(one.join(two, "band").where("a < b AND a_grp <> b_grp").select("a", "b").distinct(), sets)
-    links = links.union(between.where("similar").select("a", "b"))
-
-    # Members that can reach over to the other centre's members.
-    wide = placed.groupBy("centre").agg(F.max("far").alias("wide"))
-    a_wide, b_wide = (wide.select(F.col("centre").alias(k), F.col("wide").alias(f"{k}_wide")) for k in ("a", "b"))
-    touching = _apart(between.where("NOT similar"), _grouped(docs, links), x="a", y="b").join(a_wide, "a").join(b_wide, "b")
-    touching = stored(touching.where(F.col("distance") <= REACH + F.col("a_wide") + F.col("b_wide")).select("a", "b", F.col("distance").alias("gap"), "a_wide", "b_wide"), "touching")
-
-    def reaching(own: str, other: str) -> DataFrame:
-        members = placed.select(F.col("doc_id").alias("member"), F.col("centre").alias(own), "far").where("far > 0")
-        able = touching.join(members, own).where(F.col("far") >= F.col("gap") - REACH - F.col(f"{other}_wide"))
-        pairs = able.select(F.col("member").alias("a"), F.col(other).alias("b"), F.col(own).alias("own"), "far", "gap")
-        return _measured(pairs, sets)
-
-    from_a, from_b = reaching("a", "b"), reaching("b", "a")
-    links = links.union(from_a.where("similar").select("a", "b")).union(from_b.where("similar").select("a", "b"))
-
-    # Members of groups that are still apart, where all four known distances allow a link.
-    x = from_a.select(F.col("own").alias("p"), F.col("b").alias("q"), F.col("a").alias("x"), F.col("far").alias("x_own"), F.col("distance").alias("x_other"), "gap")
-    y = from_b.select(F.col("b").alias("p"), F.col("own").alias("q"), F.col("a").alias("y"), F.col("far").alias("y_own"), F.col("distance").alias("y_other"))
-    groups = _grouped(docs, links)
-    able = (F.col("x_other") <= REACH + F.col("y_own")) & (F.col("y_other") <= REACH + F.col("x_own")) & (F.col("x_own") + F.col("y_own") >= F.col("gap") - REACH)
-    last = _apart(x, groups, x="p", y="q").join(y, ["p", "q"]).where(able).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    return links.union(_measured(last, sets).where("similar").select("a", "b"))
+    groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    placed = stored(buckets.join(groups, "doc_id", "left").select("doc_id", "band", F.coalesce("component", "doc_id").alias("grp")), "placed")
+    several = placed.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("band")
+    mixed_up = stored(placed.join(several, "band").select("doc_id", "grp").distinct(), "mixed-buckets")
+
+    tokens = sets.join(mixed_up, "doc_id").select("doc_id", "grp", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    held = tokens.groupBy("token").count().where("count > 1")  # the others come first in the order and match nothing
+    shared = tokens.join(held, "token").groupBy("doc_id", "grp", "n").agg(F.array_sort(F.collect_list(F.struct("count", "token"))).alias("order"))
+    alone = F.col("n") - F.size("order")
+    firsts = F.slice("order", 1, F.greatest(F.lit(0), F.col("n") - F.ceil(PERCENT * F.col("n") / 100 - 1e-9) + 1 - alone).cast("int"))
+    matrix = stored(shared.select("doc_id", "grp", "n", alone.alias("alone"), F.posexplode(firsts).alias("at", "entry")), "rarest-shingles")
+    x, y = (matrix.select(F.col("entry.token").alias("token"), *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "grp", "n")), (F.col("n") - F.col("alone") - F.col("at")).alias(f"left_{k}")) for k in "xy")
+    fits = (
+        (F.col("doc_id_x") < F.col("doc_id_y"))
+        & (F.col("grp_x") != F.col("grp_y"))
+        & (F.least("left_x", "left_y") * (100 + PERCENT) >= PERCENT * (F.col("n_x") + F.col("n_y")))
+    )
+    return x.join(y, "token").where(fits).select(F.col("doc_id_x").alias("a"), F.col("doc_id_y").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -177,7 +145,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     needed = stored(buckets.select("doc_id").distinct().sortWithinPartitions("doc_id"), "needed")
     sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, tokens array<long>"), "shingle-sets")
 
-    near = _measured(buckets.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), sets)
-    found = connected_components(_between_groups(buckets, near, sets)).select(F.col("node").alias("first"), "component")
+    links = _confirmed(buckets.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), sets)
+    links = links.union(_confirmed(_between_groups(buckets, links, sets), sets))
+    found = connected_components(links).select(F.col("node").alias("first"), "component")
     component: Column = F.coalesce("component", "first")
     return members.join(found, "first", "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
