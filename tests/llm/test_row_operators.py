@@ -57,6 +57,13 @@ def test_personal_data(docs):
     assert keyed(rows, "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == want
 
 
+def test_a_text_with_very_many_matches(spark):
+    """A made-up server log: its places are found without going over earlier ones again."""
+    text = " ".join(f"from 10.0.{i % 256}.{i % 99} to" for i in range(40_000))
+    row = personal_data_digest(frame(spark, [(1, text, "a")])).first()
+    assert row.n_ip == 40_000 and row.spans == ",".join(private_spans(text)["ip"])
+
+
 def test_bank_accounts_need_a_valid_checksum(spark):
     spans = personal_data_digest(frame(spark, PRIVATE)).where("doc_id = 22").first()["spans"]
     text = PRIVATE[2][1]

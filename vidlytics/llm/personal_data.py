@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vidlytics.llm.common import text_or_empty
 
 CONTEXT_CHARS = 40
+BLOCK = 200  # matches in a block
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ def spans_of(kind: Kind, text: Column) -> Column:
         F.slice(gaps, F.lit(1), F.size(gaps) - 1), matches,
         lambda gap, value: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("context"), value.alias("value")),
     )
-    nothing = F.expr(f"struct({-int(kind.ahead)} as at, cast(array() as array<struct<start:int,end:int,value:string,score:double>>) as found)")
+    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,score:double>>)")
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
@@ -108,11 +109,25 @@ def spans_of(kind: Kind, text: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), (near + kind.base_score).alias("score"))
         right = confirmed(kind.name, x["value"])
         if kind.ahead:
-            right &= F.coalesce(F.get(state["found"], F.size(state["found"]) - 1)["end"] <= start, F.lit(True))
+            right &= state["last"] <= start
         found = F.when(right, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct((start if kind.ahead else end).alias("at"), found.alias("found"))
+        last = F.when(right, end).otherwise(state["last"])
+        return F.struct((start if kind.ahead else end).alias("at"), last.alias("last"), found.alias("found"))
 
-    return F.when(text.rlike(kind.pattern), F.aggregate(steps, nothing, step, lambda state: state["found"])).otherwise(nothing["found"])
+    first = F.array(F.struct(F.lit(-int(kind.ahead)).alias("at"), F.lit(0).alias("last"), none.alias("found")))
+
+    # Adding a span copies the list, so the matches go block by block, and each block starts where the one before ended.
+    def joined(steps: Column) -> Column:
+        def block(done: Column, number: Column) -> Column:
+            before = F.element_at(done, -1)
+            start = F.struct(before["at"].alias("at"), before["last"].alias("last"), none.alias("found"))
+            return F.concat(done, F.array(F.aggregate(F.slice(steps, number * BLOCK + 1, F.lit(BLOCK)), start, step)))
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(steps) / BLOCK).cast("int"))
+        return F.flatten(F.transform(F.aggregate(numbers, first, block), lambda b: b["found"]))
+
+    # In an array of one, the steps are worked out once and not for each block.
+    return F.when(text.rlike(kind.pattern), F.get(F.transform(F.array(steps), joined), F.lit(0))).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
