@@ -30,10 +30,9 @@ from vidlytics.llm.shingles import mixed, shingle_sets
 PERCENT = 80
 # Min-hash bands and values in each: a pair at 0.9 shares a bucket in nearly all cases.
 BANDS, ROWS = 10, 4
-# Tokens that two similar classes share at least among those they are matched by.
-SHARED = 3
-# More of the first tokens (percent of a set's size), so that each class can do without its most held ones.
-SPARE = 4
+# Tokens that two similar classes share at least among those they are matched by. One more than needed spares most comparisons of
+# classes that only have a passage in common.
+SHARED = 2
 # Tokens kept as frequent; only their order depends on it, never the links.
 FREQUENT = 250_000
 # Tokens among which a task looks for frequent ones at a time. In small blocks, tokens of a few dozen documents would not stand out.
@@ -105,7 +104,7 @@ def describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     at = np.minimum(np.searchsorted(values, tokens), len(values) - 1)
                     common = values[at] == tokens
                     tokens = np.concatenate([tokens[~common], frequent[np.sort(by_value[at[common]])]])
-                firsts.append(tokens[: n - -(-PERCENT * n // 100) + SHARED - (-SPARE * n // 100)].view(np.int64))
+                firsts.append(tokens[: n - -(-PERCENT * n // 100) + SHARED].view(np.int64))
             yield pa.record_batch(
                 [ids, pa.array(map(len, sets), pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
                 names=["doc_id", "n", "bands", "firsts"],
@@ -165,21 +164,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     matrix = grouped.select("doc_id", "n", F.coalesce("component", "doc_id").alias("grp"), F.posexplode("firsts").alias("at", "token"))
     # A token in the union of one group alone opens nothing.
     holders = Window.partitionBy("token")
-    matrix = matrix.select(
-        "*", F.min("grp").over(holders).alias("low"), F.max("grp").over(holders).alias("high"), F.count("*").over(holders).alias("held")
-    ).where("low < high")
-    # Similar classes share SHARED + SPARE % of the smaller one among their first tokens. If each leaves out the most held ones, up to
-    # SPARE % of PERCENT % of its size, SHARED of them remain. This spares comparing all documents that have a passage in common.
-    most_held = Window.partitionBy("doc_id").orderBy(F.desc("held"), "token")
-    matrix = matrix.withColumn("rank", F.row_number().over(most_held)).where(10_000 * F.col("rank") > SPARE * PERCENT * F.col("n"))
+    matrix = matrix.select("*", F.min("grp").over(holders).alias("low"), F.max("grp").over(holders).alias("high")).where("low < high")
     x, y = (matrix.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "n", "grp", "at"))) for k in ("x", "y"))
     # Sizes fit, and the tokens after this one suffice for what the pair needs besides those before it.
-    before = SHARED - 1 + F.ceil(SPARE * F.col("n_y") / 100)
     fits = (
         (F.col("grp_x") != F.col("grp_y"))
         & ((F.col("n_x") > F.col("n_y")) | ((F.col("n_x") == F.col("n_y")) & (F.col("doc_id_x") > F.col("doc_id_y"))))
         & (100 * F.col("n_y") >= PERCENT * F.col("n_x"))
-        & (F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y")) + before >= _room(F.col("n_x"), F.col("n_y")))
+        & (F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y")) + SHARED - 1 >= _room(F.col("n_x"), F.col("n_y")))
     )
     shared = x.join(y, "token").where(fits).groupBy("doc_id_x", "doc_id_y", "n_x", "n_y").count()
     enough = F.col("count") >= F.least(F.lit(SHARED), _room(F.col("n_x"), F.col("n_y")))
@@ -197,9 +189,9 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     doc_id the one with the longest text. Rows without a doc_id stay.
     """
     gone = stored(similar_documents(docs).where("doc_id <> component_id").select("doc_id").sortWithinPartitions("doc_id"), "similar")
-    rows = docs.join(gone.withColumnRenamed("doc_id", "gone_id"), F.col("doc_id") == F.col("gone_id"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("doc_id"), "left_anti")
     if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").limit(1).count():
-        return rows
+        return rows.select("row.*")
     longest = Window.partitionBy("row.doc_id").orderBy(F.length("row.text").desc_nulls_last(), F.desc("row.text"))
-    placed = rows.select(F.struct("*").alias("row")).withColumn("place", F.row_number().over(longest))
+    placed = rows.withColumn("place", F.row_number().over(longest))
     return placed.where("place = 1 OR row.doc_id IS NULL").select("row.*")
