@@ -24,21 +24,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlytics.llm.common import Memo, pieces, stored
+from vidlytics.llm.common import pieces, stored
+from vidlytics.llm.shingles import text_bytes
 from vidlytics.session import run_dir
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
+MOST_KNOWN = 150_000  # words whose ids a Python process remembers; as many older ones stay with them
+LONGEST_KNOWN = 40  # bytes of the longest of them
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
-# White space as the split patterns of byte-level tokenizers see it. No token spans the place where white
-# space begins, so text cut there gives the same ids piece by piece.
-_WS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-UNIT = re.compile(f"[{_WS}]*[^{_WS}]+|[{_WS}]+")
+# White space as the split patterns of byte-level tokenizers see it: bytes of one, and the last bytes of two or three with those before.
+_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(0x1C, 0x21)])
+_WIDE = np.zeros(1 << 24, bool)
+_WIDE[[int.from_bytes(chr(c).encode()) for c in (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]] = True
+
+
+def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts may be cut without a change of their ids: at their starts, and where white space begins.
+
+    No token spans the place where a space follows something else.
+    """
+    blank = _BLANK[data]
+    begins = np.zeros(len(data), bool)
+    begins[3:] = blank[3:] & ~blank[2:-1]
+    after = np.flatnonzero(begins[3:] & (data[2:-1] >= 0x80)) + 3  # what comes before may be a wide space
+    a, b, c = (data[after - k].astype(np.int64) for k in (3, 2, 1))
+    begins[after[_WIDE[a << 16 | b << 8 | c] | ((b == 0xC2) & ((c == 0x85) | (c == 0xA0)))]] = False
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(begins)
 
 
 class UnitEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word once while it stays in a bounded cache."""
+    """Encodes texts with a byte-level tokenizer, each distinct word of a batch once, and lately seen ones not again."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use the cores
@@ -48,16 +66,35 @@ class UnitEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 65536 else "<u4")
-        self.memo = Memo()
-
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian ids of each text, in the smallest type that holds the vocabulary."""
-        for text in texts:
-            units = UNIT.findall(text)
-            if new := self.memo.missing(units):
-                for unit, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.memo.young[unit] = np.array(code.ids, self.kind).tobytes()
-            yield b"".join(map(self.memo.young.__getitem__, units))
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _ids(self, units: list[bytes]) -> list[bytes]:
+        """Little-endian ids of each unit, in the smallest type that holds the vocabulary."""
+        if len(self.known) > MOST_KNOWN:
+            self.known, self.older = {}, self.known
+        found = [self.known.get(x) or self.older.get(x) for x in units]
+        if new := [i for i, x in enumerate(found) if x is None]:
+            for i, code in zip(new, self.tokenizer.encode_batch_fast([units[i].decode() for i in new], add_special_tokens=False), strict=True):
+                found[i] = np.array(code.ids, self.kind).tobytes()
+                if len(units[i]) <= LONGEST_KNOWN:
+                    self.known[units[i]] = found[i]
+        return found
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, each closed by ``end_id``, and their numbers."""
+        data, offsets = text_bytes(texts)
+        starts = unit_starts(data, offsets)
+        edges = pa.array(np.append(starts, len(data)))
+        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, edges.buffers()[1], pa.py_buffer(data)]).dictionary_encode()
+        ids = [*self._ids(coded.dictionary.to_pylist()), np.array([end_id], self.kind).tobytes()]
+        flat, sizes = np.frombuffer(b"".join(ids), self.kind), np.array([*map(len, ids)]) // self.kind.itemsize
+        ends = np.searchsorted(starts, offsets[1:])
+        order = np.insert(coded.indices.to_numpy(), ends, len(ids) - 1)
+        lengths = sizes[order]
+        total = np.cumsum(lengths)
+        places = np.repeat((np.cumsum(sizes) - sizes)[order] - total + lengths, lengths) + np.arange(total[-1])
+        return flat[places], np.diff(total[ends + np.arange(len(ends))], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -103,13 +140,12 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_file: str, length: int
         files, folder = _file_system(path)
         files.create_dir(folder, recursive=True)
         encode = unit_encoder(tokenizer_file)
-        end = np.array([end_id], encode.kind).tobytes()
         block = BATCH_SEQUENCES * length * encode.kind.itemsize
         shard = TaskContext.get().partitionId()
         name = f"part-{shard:06d}-{uuid.uuid4().hex[:12]}"
         n_docs = n_tokens = 0
         held = bytearray()
-        first = next(rows := pieces(batches), None)
+        first = next(rows := pieces(batches, most_bytes=4_000_000), None)
         if first is None:
             return
         with (
@@ -120,16 +156,14 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_file: str, length: int
         ):
             batch = first
             while batch is not None:
-                counts = []
-                for ids in encode(["" if x is None else x for x in batch.column("text").to_pylist()]):
-                    held += ids
-                    held += end
-                    counts.append(len(ids) // encode.kind.itemsize + 1)
-                    while len(held) >= block:
-                        sequences.write_batch(_sequences(bytes(held[:block]), encode.kind, length))
-                        del held[:block]
+                ids, counts = encode(batch.column("text"), end_id)
+                held += ids.tobytes()
+                whole = len(held) // block * block
+                for at in range(0, whole, block):
+                    sequences.write_batch(_sequences(bytes(held[at : at + block]), encode.kind, length))
+                del held[:whole]
                 index.write_batch(pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64())], schema=INDEX))
-                n_docs, n_tokens = n_docs + len(counts), n_tokens + sum(counts)
+                n_docs, n_tokens = n_docs + len(counts), n_tokens + int(counts.sum())
                 batch = next(rows, None)
             if held:
                 sequences.write_batch(_sequences(bytes(held), encode.kind, length))
