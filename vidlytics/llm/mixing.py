@@ -16,8 +16,8 @@ from vidlytics.llm.common import WORD, stored, text_or_empty
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
-# Rows that one window group holds at most, about.
-GROUP_ROWS = 50_000
+# Parts that the rows of a source and about one size are dealt into, so that a large source is many window groups.
+PARTS = 64
 
 
 def word_count(text: str | Column) -> Column:
@@ -59,16 +59,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     """
     sized = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col("source"), word_count("text").alias("size"))
     sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")), "source-sizes")
-    largest = sizes.agg(F.max("n_rows")).first()[0] or 0
-    groups = largest // GROUP_ROWS + 1
-    return _copies(sized, source_targets(sizes, weights, most), groups, seed)
+    return _copies(sized, source_targets(sizes, weights, most), seed)
 
 
-def _copies(sized: DataFrame, targets: DataFrame, groups: int, seed: int) -> DataFrame:
-    """A large source is dealt into ``groups`` parts by hash, and the running sum goes through one part after the other."""
+def _copies(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each source is dealt into parts by size and hash, and the running sum goes through one part after the other."""
     named = (F.coalesce("source", F.lit("")).alias("name"), F.isnull("source").alias("unnamed"))  # keys without NULL join as equals
     part = ["name", "unnamed", "part"]
-    dealt = sized.select("*", *named, F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(groups)).alias("part"))
+    # Neighbouring parts hold rows of nearly the same size, so that the taken words come near the target.
+    rank = F.floor(4 * F.log2(F.col("size") + 1))
+    dealt = sized.select("*", *named, (rank * PARTS + F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(PARTS))).alias("part"))
     earlier = Window.partitionBy("name", "unnamed").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -80,7 +80,6 @@ def _copies(sized: DataFrame, targets: DataFrame, groups: int, seed: int) -> Dat
         .join(targets.select("source_size", "target", rate.alias("rate"), offset.alias("offset"), *named), ["name", "unnamed"])
         .drop("n")
     )
-    # Sorted by size, neighbours weigh nearly the same, so that the taken words come near the target.
     numbered = dealt.withColumn("number", F.row_number().over(Window.partitionBy(*part).orderBy("size", "row.doc_id")))
 
     def crossed(n: Column) -> Column:
