@@ -1,11 +1,11 @@
 """Small made-up documents with the odd cases every corpus operator must take."""
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, row string, words string, part int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, row string, words string, part int, leaked_text string, gone_id long, mark string, key string"
 
 
 def frame(spark, rows):
     """``rows`` of (doc_id, text, source), with extra columns whose names the operators also use."""
-    return spark.createDataFrame([(i, t, "en", s, None, 7, "x", None, 1) for i, t, s in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "en", s, None, 7, "x", None, 1, "y", 3, None, "k") for i, t, s in rows], SCHEMA)
 
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()

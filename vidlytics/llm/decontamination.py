@@ -162,5 +162,6 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     mark = F.unhex(F.md5(text_or_empty("text")))
     # Stored, so that its size is known: few keys are broadcast and the documents stay where they are.
-    leaked = stored(find_leaks(docs, benchmark, mark).select(F.col("key").alias("leaked_text")).distinct(), "leaked")
-    return docs.join(leaked, mark == F.col("leaked_text"), "left_anti")
+    leaked = stored(find_leaks(docs, benchmark, mark).select("key").distinct(), "leaked")
+    rows = docs.select(F.struct("*").alias("row"), mark.alias("mark"))  # packed, so that no column name can clash
+    return rows.join(leaked, F.col("mark") == F.col("key"), "left_anti").select("row.*")
