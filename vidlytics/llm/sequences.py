@@ -32,6 +32,7 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 MOST_KNOWN = 150_000  # words whose ids a Python process remembers; as many older ones stay with them
 LONGEST_KNOWN = 40  # bytes of the longest of them
+AT_ONCE = 5_000  # words that the tokenizer gets at once, as its results are large
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 # White space as the split patterns of byte-level tokenizers see it: bytes of one, and the last bytes of two or three with those before.
@@ -74,8 +75,9 @@ class UnitEncoder:
         if len(self.known) > MOST_KNOWN:
             self.known, self.older = {}, self.known
         found = [self.known.get(x) or self.older.get(x) for x in units]
-        if new := [i for i, x in enumerate(found) if x is None]:
-            for i, code in zip(new, self.tokenizer.encode_batch_fast([units[i].decode() for i in new], add_special_tokens=False), strict=True):
+        new = [i for i, x in enumerate(found) if x is None]
+        for part in (new[k : k + AT_ONCE] for k in range(0, len(new), AT_ONCE)):
+            for i, code in zip(part, self.tokenizer.encode_batch_fast([units[i].decode() for i in part], add_special_tokens=False), strict=True):
                 found[i] = np.array(code.ids, self.kind).tobytes()
                 if len(units[i]) <= LONGEST_KNOWN:
                     self.known[units[i]] = found[i]
@@ -145,7 +147,7 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_file: str, length: int
         name = f"part-{shard:06d}-{uuid.uuid4().hex[:12]}"
         n_docs = n_tokens = 0
         held = bytearray()
-        first = next(rows := pieces(batches, most_bytes=4_000_000), None)
+        first = next(rows := pieces(batches, most_bytes=2_000_000), None)
         if first is None:
             return
         with (
