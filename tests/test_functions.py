@@ -97,6 +97,19 @@ def test_read_text_lines_numbers_lines_exactly(spark, scratch):
     ]
 
 
+def test_lines_of_a_large_file_are_numbered_over_its_parts(spark, scratch):
+    from vidlytics.sources.landed import read_text_lines
+
+    with open(f"{scratch}/a.jsonl", "w", newline="") as fh:  # a made-up log with lines of many lengths
+        fh.writelines(f"{i}{' x' * (i * 7 % 50)}\r\n" if i % 3 else f"{i}\n" for i in range(1, 20_001))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = read_text_lines(spark, f"{scratch}/*.jsonl")
+        assert lines.count() == 20_000 and lines.where("line_no <> CAST(regexp_extract(line, '^[0-9]+', 0) AS BIGINT)").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_clean_text_columns_for_flat_export(spark):
     import datetime as dt
 

@@ -31,6 +31,7 @@ def _pairs():
 
 
 PAIRS = _pairs()
+RUN_TIMES = {"load_daily_facts": "report_generated_on"}  # columns that hold the time of the run
 
 
 def _norm(v):
@@ -65,7 +66,10 @@ def test_every_reference_sql_has_a_query():
 @pytest.mark.parametrize("name, sql", PAIRS, ids=[n for n, _ in PAIRS])
 def test_query_matches_reference_sql(spark, duck, data_dir, name, sql):
     df = getattr(queries, name)(spark, os.path.join(data_dir, SCALE))
-    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-    want = sorted((tuple(_norm(x) for x in r) for r in duck.execute(sql).fetchall()), key=repr)
+    rows, found = df.collect(), duck.execute(sql)
+    skipped = RUN_TIMES.get(name)
+    got = sorted((tuple(_norm(x) for x, c in zip(r, df.columns, strict=True) if c != skipped) for r in rows), key=repr)
+    names = [d[0] for d in found.description]
+    want = sorted((tuple(_norm(x) for x, c in zip(r, names, strict=True) if c != skipped) for r in found.fetchall()), key=repr)
     assert len(got) == len(want)
     assert got == want

@@ -6,7 +6,7 @@ import pytest
 
 from vidlytics.functions.export import localize_numbers
 from vidlytics.operators.daily_log import classify_log_lines
-from vidlytics.plans import jobs
+from vidlytics.sources import versions
 from vidlytics.sources.writers import write_partitioned_parquet
 
 
@@ -14,34 +14,53 @@ def _table(spark, rows):
     return spark.createDataFrame(rows, "id int, year int, value int")
 
 
-def _upsert(spark, path, rows, by):
-    return {tuple(r) for r in jobs.upsert_table(spark, path, _table(spark, rows), ("id",), ("value",), by=by).collect()}
+def _merge(spark, path, rows, by, **options):
+    return {tuple(r) for r in versions.merge_into(spark, path, _table(spark, rows), ("id",), ("value",), by=by, **options).collect()}
 
 
 @pytest.mark.parametrize("by", [(), ("year",)])
-@pytest.mark.parametrize("stopped", ["staging", "before the swap", "during the swap", "after the swap"])
-def test_a_stopped_upsert_loses_no_rows(spark, scratch, monkeypatch, by, stopped):
+@pytest.mark.parametrize("stopped", ["incoming", "data", "version"])
+def test_a_stopped_merge_leaves_the_old_version(spark, scratch, monkeypatch, by, stopped):
     path, first, second = f"{scratch}/t", [(1, 2024, 1), (2, 2025, 1)], [(2, 2025, 5), (3, 2025, 1)]
-    _upsert(spark, path, first, by)
-    write = jobs.write_partitioned_parquet
+    assert _merge(spark, path, first, by) == set(first)
+    write = versions.write_partitioned_parquet
 
-    def stop(df, to, *args, **kwargs):
-        if stopped == "staging" and to.endswith("_staging"):
-            raise KeyboardInterrupt
-        if to == path and stopped != "after the swap":
-            if stopped == "during the swap" and not by:
-                write(df.limit(0), to, *args, **kwargs)  # the old files are gone, the new ones not there yet
-            raise KeyboardInterrupt
-        write(df, to, *args, **kwargs)
-        if to == path:
+    def stop(*args, **kwargs):
+        if stopped == "version" or stopped in args[1].split("/"):
+            write(args[0].limit(1), *args[1:], **kwargs) if stopped != "version" else None
             raise KeyboardInterrupt
+        write(*args, **kwargs)
 
-    monkeypatch.setattr(jobs, "write_partitioned_parquet", stop)
+    monkeypatch.setattr(versions, "_publish" if stopped == "version" else "write_partitioned_parquet", stop)
     with pytest.raises(KeyboardInterrupt):
-        _upsert(spark, path, second, by)
+        _merge(spark, path, second, by)
     monkeypatch.undo()
+    assert {tuple(r) for r in versions.read_table(spark, path).collect()} == set(first)
     want = {(1, 2024, 1), (2, 2025, 5), (3, 2025, 1), (4, 2024, 1)}
-    assert _upsert(spark, path, [*second, (4, 2024, 1)], by) == want
+    assert _merge(spark, path, [*second, (4, 2024, 1)], by) == want
+
+
+def test_a_reader_keeps_its_version_while_the_table_changes(spark, scratch):
+    _merge(spark, f"{scratch}/t", [(1, 2024, 1), (2, 2025, 1)], ("year",))
+    before = versions.read_table(spark, f"{scratch}/t")
+    _merge(spark, f"{scratch}/t", [(1, 2024, 9)], ("year",))
+    assert {tuple(r) for r in before.collect()} == {(1, 2024, 1), (2, 2025, 1)}
+
+
+def test_a_merge_writes_only_the_partitions_it_touches(spark, scratch):
+    _merge(spark, f"{scratch}/t", [(1, 2024, 1), (2, 2025, 1)], ("year",))
+    old = versions.current_version(spark, f"{scratch}/t").folders
+    assert _merge(spark, f"{scratch}/t", [(2, 2025, 0), (3, 2025, 1)], ("year",)) == {(1, 2024, 1), (2, 2025, 1), (3, 2025, 1)}
+    new = versions.current_version(spark, f"{scratch}/t").folders
+    assert [x for x in new if x in old] == [x for x in old if "2024" in x] and len(new) == 2
+    assert len(_merge(spark, f"{scratch}/t", [], ("year",))) == 3
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    _merge(spark, f"{scratch}/t", [(1, 2024, 1)], (), batch=0)
+    _merge(spark, f"{scratch}/t", [(1, 2024, 2)], (), batch=1)
+    assert _merge(spark, f"{scratch}/t", [(1, 2024, 7)], (), batch=1) == {(1, 2024, 2)}
+    assert _merge(spark, f"{scratch}/t", [(1, 2024, 8)], (), batch=2) == {(1, 2024, 8)}
 
 
 def test_numbers_are_written_in_full(spark):

@@ -1,8 +1,8 @@
 """Jobs that persist tables: ingest and publish runs, exports and conversions.
 
 Every job writes under an output folder it is given (on a cluster, a folder of
-the shared checkpoint location, see :func:`vidlytics.session.run_dir`), replaces
-whole partitions rather than appending, and returns a DataFrame read back from
+the shared checkpoint location, see :func:`vidlytics.session.run_dir`), merges or
+replaces whole partitions rather than appending, and returns a DataFrame read back from
 what it wrote. Running a job twice on the same input leaves the same rows and
 files; a run stopped part way reaches the same final state when started again.
 """
@@ -26,6 +26,7 @@ from vidlytics.operators import portal
 from vidlytics.operators import topics
 from vidlytics.operators import unify
 from vidlytics.sources.landed import coerce_schema, read_header_csv
+from vidlytics.sources.versions import current_version, merge_into, read_table
 from vidlytics.sources.writers import (
     read_legacy_export,
     write_csv,
@@ -37,83 +38,6 @@ from vidlytics.sources.writers import (
 DAILY_KEY = ("account_id", "video_id", "date")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _stored(spark: SparkSession, path: str, by: Sequence[str] = (), sort: Sequence[str] = ()) -> bool:
-    """Whether a complete table is stored at ``path``.
-
-    An upsert that was stopped while it replaced the table is finished first,
-    from its staging folder. A folder that a stopped first write left without data
-    does not count as a table.
-    """
-    staging = _staging(path)
-    if _exists(spark, f"{staging}/_SUCCESS") and not _exists(spark, f"{staging}/_swapped"):
-        _swap(spark, path, by, sort)
-    return _has_data(spark, path)
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    if not _exists(spark, path):
-        return False
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
-    while files.hasNext():
-        name = files.next().getPath().toString()
-        if name.endswith(".parquet") and "/_temporary/" not in name and "/.spark-staging" not in name:
-            return True
-    return False
-
-
-def _staging(path: str) -> str:
-    return f"{path.rstrip('/')}_staging"
-
-
-def _swap(spark: SparkSession, path: str, by: Sequence[str], sort: Sequence[str]) -> None:
-    """Replace the staged partitions, or the whole table without ``by``, and mark the staging folder as done."""
-    write_partitioned_parquet(spark.read.parquet(_staging(path)), path, by, sort)
-    jvm = spark.sparkContext._jvm
-    mark = jvm.org.apache.hadoop.fs.Path(f"{_staging(path)}/_swapped")
-    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
-
-
-def upsert_table(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    by: Sequence[str] = (),
-    sort: Sequence[str] = (),
-) -> DataFrame:
-    """Upsert ``updates`` into the Parquet table at ``path`` and return the stored table.
-
-    The row with the greatest ``order`` wins per key; with ``order=()`` (or on a
-    tie) the incoming row wins, so a re-run replaces what an earlier run stored.
-
-    Only partitions touched by the updates are rewritten: the merged rows of those
-    partitions go to a staging folder first (a table cannot be overwritten while it
-    is read), then replace the partitions. A run that is stopped before the staging
-    folder is complete leaves the table as it was; one that is stopped later is
-    finished by the next run. Single writer.
-    """
-    if not _stored(spark, path, by, sort):
-        write_partitioned_parquet(updates, path, by, sort)
-        return spark.read.parquet(path).select(*updates.columns)
-    current = spark.read.parquet(path).select(*updates.columns)
-    if by:
-        touched = updates.select(*by).distinct()
-        current = current.join(touched, list(by), "left_semi")
-    merged = inc.upsert(current, updates, keys, order)
-    write_partitioned_parquet(merged, _staging(path), by, sort, replace="static")
-    _swap(spark, path, by, sort)
-    return spark.read.parquet(path).select(*updates.columns)
-
-
 # --- video cloud --------------------------------------------------------------------------
 
 
@@ -134,7 +58,7 @@ def store_daily_facts(spark: SparkSession, t, out: str, run_time: str | None = N
         t.summary_items, facts.device_pivot(t.device_items), cat.last_viewed(t.view_items),
         cat.load_catalog(t.video_catalog), t.accounts, run_time, keep_fetched_at=True,
     ).withColumn("year", F.year("date").cast("int"))
-    stored = upsert_table(
+    stored = merge_into(
         spark, out, rows, DAILY_KEY, ("fetched_at", "video_view"), by=("year",), sort=("account_id", "video_id", "date")
     )
     return facts.daily_columns(stored)
@@ -158,7 +82,7 @@ def ingest_daily_log(spark: SparkSession, log: DataFrame, out: str) -> DataFrame
         )
         write_partitioned_parquet(lines.groupBy("status").agg(F.count("*").alias("lines")), f"{out}/counts")
         rows = daily_log.latest_log_rows(lines.where(F.col("status") == "valid"))
-        return upsert_table(
+        return merge_into(
             spark, f"{out}/daily", rows.select(*daily_log.LOG_COLUMNS), daily_log.KEY, ("report_generated_on",),
             sort=("account_id", "video_id", "date"),
         )
@@ -271,7 +195,7 @@ def cloud_ingest_publish(
     daily = facts.build_daily_facts(
         t.summary_items, facts.device_pivot(t.device_items), last, catalog, t.accounts, run_time, keep_fetched_at=True
     ).withColumn("year", F.year("date").cast("int"))
-    stored = upsert_table(
+    stored = merge_into(
         spark, f"{out}/daily", daily, DAILY_KEY, ("fetched_at", "video_view"), by=("year",), sort=("account_id", "video_id", "date")
     )
     publish_star(stored, f"{out}/star")
@@ -324,12 +248,12 @@ def refresh_open_partitions(
 
 def store_portal_daily(spark: SparkSession, video_daily: DataFrame, out: str) -> DataFrame:
     """Upsert recorded-video daily rows into the stored portal daily table by video and date."""
-    return upsert_table(spark, out, video_daily, ("video_id", "date"), (), sort=("video_id", "date"))
+    return merge_into(spark, out, video_daily, ("video_id", "date"), (), sort=("video_id", "date"))
 
 
 def store_webcasts(spark: SparkSession, attendance: DataFrame, out: str) -> DataFrame:
     """Upsert webcast attendance rows into the stored webcast table by event id."""
-    return upsert_table(spark, out, attendance, ("event_id",), (), sort=("event_id",))
+    return merge_into(spark, out, attendance, ("event_id",), (), sort=("event_id",))
 
 
 def split_new_webcasts(spark: SparkSession, fresh: DataFrame, out: str) -> DataFrame:
@@ -368,13 +292,13 @@ def portal_webcast_ingest(spark: SparkSession, t, out: str, seed: int = 42) -> D
     stored and new events. Returns the stored webcast table.
     """
     video_daily = portal.portal_video_daily(t.portal_videos, t.portal_stats)
-    stored_daily = upsert_table(
+    stored_daily = merge_into(
         spark, f"{out}/portal_daily", video_daily.withColumn("_order", F.lit(0)), ("video_id", "date"), ("_order",)
     ).drop("_order")
     stored_events = (
         # An event without attendance has failed and stays on the list of failed events.
-        spark.read.parquet(f"{out}/webcasts").where("attendee_total > 0").select("event_id")
-        if _stored(spark, f"{out}/webcasts")
+        read_table(spark, f"{out}/webcasts").where("attendee_total > 0").select("event_id")
+        if current_version(spark, f"{out}/webcasts")
         else t.webcasts.select(F.col("id").alias("event_id")).limit(0)
     )
     fresh = portal.new_webcasts(t.webcasts, stored_events, t.webcast_sessions)
@@ -385,7 +309,7 @@ def portal_webcast_ingest(spark: SparkSession, t, out: str, seed: int = 42) -> D
     attendance = portal.webcast_attendance(t.webcasts, t.webcast_sessions).join(
         labels.select("event_id", "category", "subcategory"), ["event_id"], "left"
     )
-    stored = upsert_table(
+    stored = merge_into(
         spark, f"{out}/webcasts", attendance.withColumn("_order", F.lit(0)), ("event_id",), ("_order",)
     ).drop("_order")
     merged = portal.merge_webcast_video(stored, stored_daily)
@@ -407,7 +331,7 @@ def store_unified_daily(spark: SparkSession, unified: DataFrame, out: str) -> Da
     a run carrying one platform leaves the other's rows unchanged.
     """
     rows = unified.withColumn("year", F.year("date").cast("int"))
-    stored = upsert_table(
+    stored = merge_into(
         spark, out, rows, UNIFIED_KEY, (), by=("platform", "year"), sort=("account_id", "video_id", "date")
     )
     return stored.drop("year")
@@ -415,7 +339,7 @@ def store_unified_daily(spark: SparkSession, unified: DataFrame, out: str) -> Da
 
 def store_unified_webcasts(spark: SparkSession, webcasts: DataFrame, out: str) -> DataFrame:
     """Upsert unified webcast rows into the table at ``out`` by event id."""
-    return upsert_table(spark, out, webcasts, ("event_id",), (), sort=("event_id",))
+    return merge_into(spark, out, webcasts, ("event_id",), (), sort=("event_id",))
 
 
 def publish_unified_star(

@@ -47,7 +47,7 @@ def last_viewed(spark: SparkSession, root: str) -> DataFrame:
 
 def load_daily_facts(spark: SparkSession, root: str) -> DataFrame:
     """Assemble the daily fact rows and upsert them into a stored, year-partitioned daily table."""
-    return jobs.store_daily_facts(spark, _t(spark, root), run_dir(spark, "daily"), RUN_TIME)
+    return jobs.store_daily_facts(spark, _t(spark, root), run_dir(spark, "daily"))
 
 
 # --- reports over the daily table ----------------------------------------------------------
