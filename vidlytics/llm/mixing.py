@@ -46,7 +46,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     levels = weighed.withColumn("level", level)
     first = F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.struct(F.col("most") / F.col("weight"), F.col("level")))).over(everything)
     target = F.coalesce(F.least("most", first["level"] * F.col("weight")), F.col("most"))
-    return levels.withColumn("target", target).select("source", "source_size", "n_rows", "target")
+    return levels.withColumn("target", target).select("source", "source_size", "target")
+
+
+def _named_source() -> tuple[Column, Column]:
+    """Keys for ``source`` without NULL, which join as equals."""
+    return F.coalesce("source", F.lit("")).alias("name"), F.isnull("source").alias("unnamed")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17, keep: list[str] | None = None) -> DataFrame:
@@ -58,28 +63,24 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     its own. Repeated rows are separate rows. Reruns give the same copies.
     """
     sized = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col("source"), word_count("text").alias("size"))
-    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")), "source-sizes")
-    return _copies(sized, source_targets(sizes, weights, most), seed)
+    # Neighbouring parts hold rows of nearly the same size, so that the taken words come near the target.
+    rank = F.floor(4 * F.log2(F.col("size") + 1))
+    part = rank * PARTS + F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(PARTS))
+    dealt = sized.select("*", *_named_source(), part.alias("part"))
+    parts = stored(dealt.groupBy("source", "name", "unnamed", "part").agg(F.sum("size").alias("words"), F.count("*").alias("n")), "source-parts")
+    sizes = parts.groupBy("source").agg(F.sum("words").alias("source_size"))
+    return _copies(dealt, parts, source_targets(sizes, weights, most), seed)
 
 
-def _copies(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+def _copies(dealt: DataFrame, parts: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Each source is dealt into parts by size and hash, and the running sum goes through one part after the other."""
-    named = (F.coalesce("source", F.lit("")).alias("name"), F.isnull("source").alias("unnamed"))  # keys without NULL join as equals
     part = ["name", "unnamed", "part"]
-    # Neighbouring parts hold rows of nearly the same size, so that the taken words come near the target.
-    rank = F.floor(4 * F.log2(F.col("size") + 1))
-    dealt = sized.select("*", *named, (rank * PARTS + F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(PARTS))).alias("part"))
     earlier = Window.partitionBy("name", "unnamed").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    plan = (
-        dealt.groupBy(*part)
-        .agg(F.count("*").alias("n"))
-        .withColumn("before", before)
-        .join(targets.select("source_size", "target", rate.alias("rate"), offset.alias("offset"), *named), ["name", "unnamed"])
-        .drop("n")
-    )
+    rates = targets.select("source_size", "target", rate.alias("rate"), offset.alias("offset"), *_named_source())
+    plan = parts.select(*part, before.alias("before")).join(rates, ["name", "unnamed"])
     numbered = dealt.withColumn("number", F.row_number().over(Window.partitionBy(*part).orderBy("size", "row.doc_id")))
 
     def crossed(n: Column) -> Column:
