@@ -25,7 +25,8 @@ from vidlytics.operators import incremental as inc
 from vidlytics.operators import portal
 from vidlytics.operators import topics
 from vidlytics.operators import unify
-from vidlytics.sources.landed import coerce_schema, read_header_csv
+from vidlytics.sources.header_csv import read_header_csv
+from vidlytics.sources.landed import coerce_schema
 from vidlytics.sources.versions import current_version, merge_into, read_table
 from vidlytics.sources.writers import (
     read_legacy_export,
@@ -217,14 +218,9 @@ def csv_to_parquet(spark: SparkSession, paths: Sequence[str], dst: str, types: d
 def concat_periods(spark: SparkSession, paths: Sequence[str], types: dict[str, str]) -> DataFrame:
     """Append yearly CSV extracts by column name, keeping duplicates and recording ``source_file``.
 
-    Files may differ in columns, so each is read with its own header; a column a
-    file lacks is NULL for its rows.
+    Files may differ in columns; one that a file lacks is NULL for its rows.
     """
-    frames = [read_header_csv(spark, [p]) for p in dict.fromkeys(paths)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return coerce_schema(out, types)
+    return coerce_schema(read_header_csv(spark, paths), types)
 
 
 def refresh_open_partitions(

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlytics.functions.export import ISO_DATE, ISO_TIMESTAMP
-from vidlytics.sources.landed import read_header_csv, read_legacy_numbers
+from vidlytics.sources.header_csv import read_header_csv
+from vidlytics.sources.landed import read_legacy_numbers
 
 CSV_OPTIONS = {
     "header": "true",
