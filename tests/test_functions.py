@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from vidlytics.functions.core import parse_day, round_half_up
-from vidlytics.functions.text import jaro_winkler, jaro_winkler_col
+from vidlytics.functions.text import jaro_winkler, jaro_winkler_bound, jaro_winkler_col
 from vidlytics.operators.portal import viewing_seconds
+from vidlytics.operators.topics import fuzzy_title_search
 
 
 @pytest.mark.parametrize(
@@ -132,3 +134,24 @@ def test_custom_field_takes_last_exact_key(spark):
     )
     got = [tuple(r) for r in df.select(custom_field("cf", "a"), custom_field("cf", "c"), custom_field("cf", "o'k")).collect()]
     assert got == [("3", None, "q"), (None, None, None), (None, None, None)]
+
+
+@pytest.mark.parametrize("term", ["Town Hall", "Zürich é", "aa"])
+def test_the_letter_bound_is_never_below_the_similarity(spark, term):
+    rng = random.Random(7)
+    titles = ["".join(rng.choices("Town Hallüéa", k=rng.randrange(14))) for _ in range(400)] + [term, term + "!", "", "日本"]
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    bounds = [r.b for r in df.select(jaro_winkler_bound(term, "title").alias("b")).collect()]
+    assert all(b >= jaro_winkler(term, t) - 1e-12 for b, t in zip(bounds, titles, strict=True))
+    assert sum(b < 0.6 for b in bounds) > 10
+
+
+def test_title_search_finds_what_scoring_every_title_finds(spark):
+    rng = random.Random(8)
+    words = ["Town", "Hall", "Twon", "Hlal", "Budget", "Review", "town", "Hall 2"]
+    rows = [(f"v{i}", " ".join(rng.choices(words, k=rng.randrange(1, 4))), "c", i % 7, 0.5) for i in range(300)] + [("n", None, "c", 9, 0.5)]
+    daily = spark.createDataFrame(rows, "video_id string, name string, channel string, video_view long, engagement_score double")
+    found = [(r.video_id, r.score) for r in fuzzy_title_search(daily, "Town Hall", k=40).collect()]
+    scored = [(r[0], jaro_winkler("Town Hall", r[1]), r[3]) for r in rows if r[1]]
+    best = sorted((r for r in scored if r[1] >= 0.6), key=lambda r: (-r[1], -r[2], r[0]))[:40]
+    assert found == [(v, s) for v, s, _ in best]

@@ -74,6 +74,25 @@ def jaro_winkler_col(term: str, c: ColumnLike) -> Column:
     return score(col(c))
 
 
+def jaro_winkler_bound(term: str, c: ColumnLike) -> Column:
+    """A score that :func:`jaro_winkler` of ``term`` and the column never exceeds, from byte counts alone.
+
+    Two texts match in no more bytes than they share, whatever the order.
+    """
+    wanted = term.encode("utf-8").decode("latin-1")  # one character for each byte, as below
+    held = F.decode(F.encode(col(c), "UTF-8"), "ISO-8859-1")
+    shared = F.lit(0)
+    for byte in sorted(set(wanted)):
+        found = F.length(held) - F.length(F.replace(held, F.lit(byte), F.lit("")))
+        shared = shared + F.least(F.lit(wanted.count(byte)), found)
+    prefix = F.lit(0)
+    for n in range(1, min(4, len(wanted)) + 1):
+        prefix = prefix + held.startswith(wanted[:n]).cast("int")
+    parts = F.try_divide(shared, F.lit(len(wanted))) + F.try_divide(shared, F.length(held))
+    jaro = F.coalesce(F.when(shared > 0, (parts + 1) / 3), F.lit(0.0))
+    return jaro + prefix * F.lit(0.1) * (1 - jaro)
+
+
 # C0 controls except tab, LF and CR; DEL; C1 controls; U+FFFE and U+FFFF.
 CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F\\x{FFFE}\\x{FFFF}]"
 
