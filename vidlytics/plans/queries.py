@@ -19,6 +19,7 @@ from vidlytics.operators import unify as un
 from vidlytics.operators import channels as ch
 from vidlytics.operators import rankings as rk
 from vidlytics.operators import reports as rp
+from vidlytics.operators import segments as sg
 from vidlytics.operators import star_reports as sr
 from vidlytics.operators import trends as tr
 from vidlytics.plans import insights, jobs
@@ -26,6 +27,7 @@ from vidlytics.plans.inputs import AS_OF, RUN_TIME, catalog_table, daily_table,
 from vidlytics.session import run_dir
 from vidlytics.sources.landed import CATALOG_SCHEMA
 from vidlytics.sources.tables import Tables, table_path
+from vidlytics.sources.writers import write_csv, write_partitioned_parquet
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -511,6 +513,27 @@ def cross_platform_sync(spark, root):
     )
 
 
+def audience_cube(spark, root):
+    """The cube that dashboards read, stored with one folder for each level."""
+    path = run_dir(spark, "audience-cube")
+    cube = sg.audience_cube(_d(spark, root))
+    write_partitioned_parquet(cube, path, by=("level",))
+    return spark.read.schema(cube.schema).parquet(path).select(*cube.columns)
+
+
+def segment_benchmarks(spark, root):
+    return sg.segment_benchmarks(_s(spark, root))
+
+
+def program_review(spark, root):
+    """Quarterly review of training and results videos; stores the list of training videos under target."""
+    out = run_dir(spark, "program-review")
+    write_partitioned_parquet(sg.program_videos(_d(spark, root), as_of=AS_OF), f"{out}/videos")
+    videos = spark.read.parquet(f"{out}/videos")
+    write_csv(sg.training_below_target(videos), f"{out}/training_below_target", sort=("quarter", "video_id"))
+    return sg.program_review(videos)
+
+
 def executive_insights_report(spark, root):
     """KPIs, trends, funnel, channels, content and recommendations in one run, written as a long report."""
     return insights.executive_insights_report(spark, _d(spark, root), run_dir(spark, "insights"), as_of=AS_OF)
