@@ -21,6 +21,7 @@ from vidlytics.functions.export import clean_text_columns, derive_calendar_colum
 from vidlytics.operators import catalog as cat
 from vidlytics.operators import daily_log
 from vidlytics.operators import facts
+from vidlytics.operators import history
 from vidlytics.operators import incremental as inc
 from vidlytics.operators import portal
 from vidlytics.operators import topics
@@ -48,6 +49,14 @@ def store_catalog(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def store_catalog_history(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Add landed catalog records to the stored fetches at ``out``; return every video's versions.
+
+    The fetches are what is stored, so a late one still opens and closes the right versions.
+    """
+    return history.catalog_history(merge_into(spark, out, history.catalog_fetches(raw), history.FETCH_KEY, ()))
+
+
 def store_daily_facts(spark: SparkSession, t, out: str, run_time: str | None = None) -> DataFrame:
     """Assemble the daily fact rows and upsert them into the year-partitioned table at ``out``.
 

@@ -513,6 +513,11 @@ def cross_platform_sync(spark, root):
     )
 
 
+def catalog_history(spark, root):
+    """Every version of each catalog video, from the stored fetches."""
+    return jobs.store_catalog_history(spark, _t(spark, root).video_catalog, run_dir(spark, "catalog-history"))
+
+
 def audience_cube(spark, root):
     """The cube that dashboards read, stored with one folder for each level."""
     path = run_dir(spark, "audience-cube")
