@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from vidlytics.functions.export import localize_numbers
+from vidlytics.functions.export import clean_text_columns, localize_numbers
 from vidlytics.operators.daily_log import classify_log_lines
+from vidlytics.plans import jobs
 from vidlytics.sources import versions
 from vidlytics.sources.writers import write_partitioned_parquet
 
@@ -80,3 +81,15 @@ def test_a_log_line_is_one_object(spark):
 def test_a_null_partition_value_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="NULL in partition column year"):
         write_partitioned_parquet(_table(spark, [(1, None, 1)]), f"{scratch}/t", ("year",))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_a_catalog_snapshot_replaces_only_its_period(spark, scratch, fmt):
+    rows = [("1", "v", 'two\nlines, "quoted"', "x"), ("02", "w", None, None)]
+    catalog = spark.createDataFrame(rows, "account_id string, video_id string, name string, cf_owner string")
+    want = {("2025-11", *r) for r in clean_text_columns(catalog).collect()}
+    first = jobs.write_catalog_snapshot(catalog, f"{scratch}/s", "2025-11", fmt)
+    assert {tuple(r) for r in first.collect()} == want
+    second = jobs.write_catalog_snapshot(catalog.limit(1), f"{scratch}/s", "2025-12", fmt)
+    assert [r.period for r in second.collect()] == ["2025-12"]
+    assert {tuple(r) for r in jobs.write_catalog_snapshot(catalog, f"{scratch}/s", "2025-11", fmt).collect()} == want
