@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -62,6 +63,26 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes:
         yield batch.slice(start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can do so.
+
+    Python workers outlive their tasks. What they keep for later would add up
+    with the needs of other stages on the same executor.
+    """
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def tidy(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, releasing memory at the end of each task."""
+
+    def tidied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return tidied
+
+
 class Memo:
     """A bounded cache of the results for strings seen lately.
 

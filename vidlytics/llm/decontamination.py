@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlytics.llm.common import pieces, stored, text_or_empty
+from vidlytics.llm.common import pieces, stored, text_or_empty, tidy
 from vidlytics.llm.shingles import WORDS, windows, word_hashes
 
 SIMILARITY = 0.8
@@ -97,7 +97,7 @@ def _stretches(docs: DataFrame, marks: np.ndarray, lengths: np.ndarray) -> DataF
                 names=["key", "start", "rest", "shingles"],
             )
 
-    return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, start long, rest long, shingles array<long>")
+    return docs.mapInArrow(tidy(run), f"key {docs.schema['key'].dataType.simpleString()}, start long, rest long, shingles array<long>")
 
 
 def best_window(shingles: np.ndarray, rest: int, item: np.ndarray) -> tuple[int, float]:
@@ -139,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str | Column = "doc_i
     """
     items = stored(
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty("text").alias("text"))
-        .mapInArrow(_describe_items, "item_id long, words int, item_shingles array<long>").where(F.col("words") >= WORDS)
+        .mapInArrow(tidy(_describe_items), "item_id long, words int, item_shingles array<long>").where(F.col("words") >= WORDS)
         .withColumn("item", F.monotonically_increasing_id()), "benchmark",
     )
     lengths = np.array(sorted(r.words for r in items.select("words").distinct().collect()), np.int64)
@@ -150,7 +150,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str | Column = "doc_i
     pairs = found.select("stretch", F.explode("shingles").alias("shingle")).join(keys, "shingle").select("stretch", "item").distinct()
     schema = f"key {found.schema['key'].dataType.simpleString()}, item_id long, start long, words int, similarity double"
     candidates = pairs.join(found, "stretch").join(items, "item")
-    compared = candidates.select("key", "item_id", "start", "rest", "words", "shingles", "item_shingles").mapInArrow(_compared, schema)
+    compared = candidates.select("key", "item_id", "start", "rest", "words", "shingles", "item_shingles").mapInArrow(tidy(_compared), schema)
     best = F.max_by(F.struct("start", "words", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     return compared.where(F.col("similarity") >= SIMILARITY).groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlytics.llm.common import pieces, stored
+from vidlytics.llm.common import pieces, stored, tidy
 from vidlytics.llm.components import connected_components
 from vidlytics.llm.shingles import mixed, shingle_sets
 
@@ -134,7 +134,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     if docs.groupBy("doc_id").count().where("count > 1").limit(1).count():
         docs = stored(docs.groupBy("doc_id").agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text")), "single-texts")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+    described = stored(docs.mapInArrow(tidy(_describe), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
 
     # Equal sets are one class, represented by its first document.
     equal = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -143,7 +143,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     first = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
     buckets = stored(banded.join(first, "band"), "buckets")
     needed = stored(buckets.select("doc_id").distinct().sortWithinPartitions("doc_id"), "needed")
-    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, tokens array<long>"), "shingle-sets")
+    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(tidy(_full_sets), "doc_id long, tokens array<long>"), "shingle-sets")
 
     links = _confirmed(buckets.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), sets)
     links = links.union(_confirmed(_between_groups(buckets, links, sets), sets))

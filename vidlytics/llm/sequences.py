@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlytics.llm.common import pieces, stored
+from vidlytics.llm.common import pieces, stored, tidy
 from vidlytics.llm.shingles import text_bytes
 from vidlytics.session import run_dir
 
@@ -172,7 +172,7 @@ def write_sequences(docs: DataFrame, path: str, tokenizer_file: str, length: int
         yield pa.RecordBatch.from_pydict({"shard": [shard], "file": [f"{path}/{name}"], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return stored(ordered.mapInArrow(write, "shard long, file string, n_docs long, n_tokens long"), "sequence-manifest")
+    return stored(ordered.mapInArrow(tidy(write), "shard long, file string, n_docs long, n_tokens long"), "sequence-manifest")
 
 
 def read_sequence(file: str, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +220,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
     before = F.coalesce(F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = manifest.select("shard", "file", before.alias("before"))
     shards = max(1, manifest.count())
-    return placed.repartition(shards, "shard").mapInArrow(read, "doc_id long, start long, ids binary")
+    return placed.repartition(shards, "shard").mapInArrow(tidy(read), "doc_id long, start long, ids binary")
 
 
 def document_digests(manifest: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlytics.llm.common import pieces, stored
+from vidlytics.llm.common import pieces, stored, tidy
 from vidlytics.llm.components import connected_components
 from vidlytics.llm.shingles import mixed, shingle_sets
 
@@ -72,7 +72,7 @@ def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def survey(docs: DataFrame) -> DataFrame:
-    return stored(docs.mapInArrow(_survey, "doc_id long, n_shingles long, set_key binary, token long, n long"), "survey")
+    return stored(docs.mapInArrow(tidy(_survey), "doc_id long, n_shingles long, set_key binary, token long, n long"), "survey")
 
 
 def frequent_tokens(surveyed: DataFrame) -> np.ndarray:
@@ -110,7 +110,7 @@ def describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 names=["doc_id", "n", "bands", "firsts"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n long, bands array<long>, firsts array<long>")
+    return docs.mapInArrow(tidy(run), "doc_id long, n long, bands array<long>, firsts array<long>")
 
 
 def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = stored(pairs, "pairs")
     # Stored, so that its size is known: few ids are broadcast, many are joined by a shuffle.
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().sortWithinPartitions("doc_id"), "needed")
-    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, tokens array<long>"), "shingle-sets")
+    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(tidy(_full_sets), "doc_id long, tokens array<long>"), "shingle-sets")
     left, right = (sets.select(F.col("doc_id").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in ("a", "b"))
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     either = F.size("a_tokens") + F.size("b_tokens") - common

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlytics.llm.common import Memo, pieces, text_or_empty
+from vidlytics.llm.common import Memo, pieces, text_or_empty, tidy
 
 LIMIT = 2048
 # Places where white space begins; the tokenizer's splits never span them.
@@ -112,4 +112,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> Da
 
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty("text").alias("text"))
     rows = whole.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
+    return rows.mapInArrow(tidy(count), "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
