@@ -326,16 +326,24 @@ def star_facts(daily: DataFrame) -> DataFrame:
     )
 
 
+_STORED_ATTRIBUTES = [c for c in DIMENSION_COLUMNS if c not in ("video_id", "video_duration_seconds")]
+
+
+def latest_in_year(daily: DataFrame) -> DataFrame:
+    """Each video's latest row per year, of which :func:`latest_video_metadata` makes the same dimension as of all rows."""
+    latest = F.max_by(F.struct("date", *_STORED_ATTRIBUTES), F.struct("date", "account_id"))
+    return daily.groupBy("year", "video_id").agg(latest.alias("r")).select("year", "video_id", "r.*")
+
+
 def latest_video_metadata(daily: DataFrame) -> DataFrame:
     """One dimension row per ``video_id``: the row with the latest date, then the greatest account.
 
     ``max_by`` keeps the dimension unique on ``video_id`` so the star join cannot
     multiply fact rows, and folds each partition's rows before the shuffle.
     """
-    attrs = [c for c in DIMENSION_COLUMNS if c not in ("video_id", "video_duration_seconds")]
     return (
         daily.groupBy("video_id")
-        .agg(F.max_by(F.struct(*attrs), F.struct("date", "account_id")).alias("r"))
+        .agg(F.max_by(F.struct(*_STORED_ATTRIBUTES), F.struct("date", "account_id")).alias("r"))
         .select("video_id", "r.*")
         .withColumn("video_duration_seconds", (F.col("video_duration") / F.lit(1000.0)).cast("double"))
         .select(*DIMENSION_COLUMNS)

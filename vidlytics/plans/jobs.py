@@ -10,10 +10,11 @@ files; a run stopped part way reaches the same final state when started again.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,11 +25,12 @@ from vidlytics.operators import facts
 from vidlytics.operators import history
 from vidlytics.operators import incremental as inc
 from vidlytics.operators import portal
+from vidlytics.operators import quality
 from vidlytics.operators import topics
 from vidlytics.operators import unify
 from vidlytics.sources.header_csv import read_header_csv
 from vidlytics.sources.landed import coerce_schema
-from vidlytics.sources.versions import current_version, merge_into, read_table
+from vidlytics.sources.versions import changed_partitions, current_version, mark_made_from, merge_into, read_table
 from vidlytics.sources.writers import (
     read_legacy_export,
     write_csv,
@@ -38,6 +40,7 @@ from vidlytics.sources.writers import (
 )
 
 DAILY_KEY = ("account_id", "video_id", "date")
+MOST_YEARS = 1000  # bins of the counts per year, so that each year has its own
 
 
 # --- video cloud --------------------------------------------------------------------------
@@ -74,6 +77,32 @@ def store_daily_facts(spark: SparkSession, t, out: str, run_time: str | None = N
     return facts.daily_columns(stored)
 
 
+def backfill_daily_history(
+    spark: SparkSession, table: str, log: DataFrame, catalog: DataFrame, accounts: DataFrame, out: str
+) -> DataFrame:
+    """Add the video-days that only the older daily log has to the stored daily table at ``table``; return it.
+
+    Stored rows stay as they are. An added row has no fetch time, which is how
+    ``source`` tells it (``log``) from the others (``current``), and why a later
+    fetch of its day replaces it. Columns that the log lacks are NULL. Writes
+    unusable log lines to ``out/log/quarantine`` and the table's coverage before
+    and after to ``out/coverage``. A second run adds nothing.
+    """
+    stored = read_table(spark, table)
+    names = catalog.select("account_id", "video_id", "name")
+    channels = accounts.select("account_id", F.col("account_name").alias("channel")).dropDuplicates(["account_id"])
+    missing = (
+        ingest_daily_log(spark, log, f"{out}/log").join(stored, list(DAILY_KEY), "left_anti")
+        .join(names, ["account_id", "video_id"], "left").join(channels, ["account_id"], "left")
+        .withColumn("year", F.year("date")).withColumn("data_type", F.concat(F.lit("year_"), F.col("year").cast("string")))
+    )
+    added = missing.select(*[(F.col(f.name) if f.name in missing.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in stored.schema])
+    after = merge_into(spark, table, added, DAILY_KEY, ("fetched_at", "video_view"), by=("year",), sort=DAILY_KEY)
+    coverage = [quality.table_coverage(x, by=()).withColumn("state", F.lit(state)) for state, x in (("before", stored), ("after", after))]
+    write_partitioned_parquet(coverage[0].unionByName(coverage[1]), f"{out}/coverage")
+    return after.withColumn("source", F.when(F.col("fetched_at").isNull(), "log").otherwise("current"))
+
+
 def ingest_daily_log(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
     """Load log lines into the stored daily-log table under ``out``.
 
@@ -132,33 +161,40 @@ def write_catalog_snapshot(enriched: DataFrame, path: str, period: str = "2025-1
 
 
 def write_report_csv(daily: DataFrame, accounts: DataFrame, path: str) -> DataFrame:
-    """Daily rows as header CSV split by year and business category; returns rows per split.
+    """Daily rows as header CSV split by year and business category; returns the rows written per split.
 
-    The all-years view of a category is a read of the parent folder.
+    The all-years view of a category is a read of the parent folder. The rows are
+    counted while they are written: per category, a histogram over the years
+    with more bins than there are years. Categories come from the configured accounts.
     """
+    spark = daily.sparkSession
     rows = facts.assign_category(daily, accounts).withColumn("year", F.year("date").cast("int"))
-    write_csv(rows, path, by=("year", "category"), sort=("account_id", "video_id", "date"))
-    return read_report_counts(daily.sparkSession, path)
-
-
-def read_report_counts(spark: SparkSession, path: str) -> DataFrame:
-    written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    return written.groupBy(F.col("year").cast("int").alias("year"), "category").agg(F.count("*").alias("rows"))
-
-
-def publish_star(daily_wide: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
-    """Write star facts by year (sorted by video and date) and the video dimension; return the facts.
-
-    Both outputs come from one evaluation of ``daily_wide``, kept (memory,
-    spilling to disk) for the length of the job.
+    categories = sorted({r[0] for r in facts.assign_category(accounts, accounts).select("category").distinct().collect()} | {"other"})
+    counts = [F.histogram_numeric(F.when(F.col("category") == c, F.col("year")), F.lit(MOST_YEARS)).alias(f"c{i}") for i, c in enumerate(categories)]
+    written = Observation()
+    write_csv(rows.observe(written, *counts), path, by=("year", "category"), sort=("account_id", "video_id", "date"))
+    splits: Counter[tuple[int, str]] = Counter()
+    for i, c in enumerate(categories):
+        for year, n in written.get[f"c{i}"] or []:
+            splits[round(year), c] += round(n)
+    return spark.createDataFrame([(*split, n) for split, n in sorted(splits.items())], "year int, category string, rows long")
+
+
+def publish_star(spark: SparkSession, table: str, path: str, codec: str = "snappy") -> DataFrame:
+    """Publish the stored daily table at ``table`` as facts by year and a video dimension under ``path``; return the facts.
+
+    Only years that changed since the last publication are read and written. The
+    dimension comes from each video's latest row per year, which is kept beside
+    it, and equals that of a full rebuild. A run that stopped is made up for by the next.
     """
-    wide = daily_wide.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned_parquet(facts.star_facts(wide), f"{path}/facts", by=("year",), sort=("video_id", "date"), codec=codec)
-        write_partitioned_parquet(facts.latest_video_metadata(wide), f"{path}/dimensions", codec=codec)
-    finally:
-        wide.unpersist()
-    spark = daily_wide.sparkSession
+    version = current_version(spark, table)
+    changed = changed_partitions(spark, table, path)
+    if changed is not None:
+        write_partitioned_parquet(facts.star_facts(changed), f"{path}/facts", by=("year",), sort=("video_id", "date"), codec=codec)
+        write_partitioned_parquet(facts.latest_in_year(changed), f"{path}/latest", by=("year",))
+        latest = spark.read.parquet(f"{path}/latest")
+        write_partitioned_parquet(facts.latest_video_metadata(latest), f"{path}/dimensions", codec=codec)
+        mark_made_from(spark, path, version)
     return spark.read.parquet(f"{path}/facts").select(*facts.STAR_FACT_COLUMNS)
 
 
@@ -208,7 +244,7 @@ def cloud_ingest_publish(
     stored = merge_into(
         spark, f"{out}/daily", daily, DAILY_KEY, ("fetched_at", "video_view"), by=("year",), sort=("account_id", "video_id", "date")
     )
-    publish_star(stored, f"{out}/star")
+    publish_star(spark, f"{out}/daily", f"{out}/star")
     write_report_csv(facts.daily_columns(stored), t.accounts, f"{out}/report")
     return stored.select(
         "account_id", "video_id", "date", "channel", "name", "video_view", "engagement_score",

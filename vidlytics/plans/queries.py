@@ -7,17 +7,20 @@ whole tables of the folder and runs the operators of :mod:`vidlytics.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidlytics.operators import catalog as cat
 from vidlytics.operators import daily_log as dl
 from vidlytics.operators import facts as fx
 from vidlytics.operators import incremental as inc
+from vidlytics.operators import monitoring as mo
 from vidlytics.operators import portal as pt
 from vidlytics.operators import quality as ql
 from vidlytics.operators import topics as tp
 from vidlytics.operators import unify as un
 from vidlytics.operators import channels as ch
 from vidlytics.operators import rankings as rk
+from vidlytics.operators import reach as rc
 from vidlytics.operators import reports as rp
 from vidlytics.operators import segments as sg
 from vidlytics.operators import star_reports as sr
@@ -285,16 +288,21 @@ def latest_video_metadata(spark, root):
     return fx.latest_video_metadata(daily_wide(_t(spark, root)))
 
 
+def _published(spark, root) -> tuple[str, DataFrame]:
+    """Folder and facts of a star published from a newly stored daily table."""
+    out = run_dir(spark, "star")
+    jobs.store_daily_facts(spark, _t(spark, root), f"{out}/daily", RUN_TIME)
+    return f"{out}/star", jobs.publish_star(spark, f"{out}/daily", f"{out}/star")
+
+
 def publish_star(spark, root):
-    """Publish the star under a fresh folder of the shared checkpoint location; return the facts."""
-    return jobs.publish_star(daily_wide(_t(spark, root)), run_dir(spark, "star"))
+    """Store the daily table and publish the star from it; return the facts."""
+    return _published(spark, root)[1]
 
 
 def query_star(spark, root, sql: str | None = None):
     """Run trusted SQL over a freshly published star (default: views and completion per channel)."""
-    path = run_dir(spark, "star")
-    jobs.publish_star(daily_wide(_t(spark, root)), path)
-    return jobs.query_star(spark, path, sql or STAR_CHANNEL_SQL)
+    return jobs.query_star(spark, _published(spark, root)[0], sql or STAR_CHANNEL_SQL)
 
 
 STAR_CHANNEL_SQL = """
@@ -539,6 +547,40 @@ def program_review(spark, root):
     return sg.program_review(videos)
 
 
+def reconcile_view_reports(spark, root):
+    """Agreement of the views and device reports with the summary report; stores every video-day that differs."""
+    t, out = _t(spark, root), run_dir(spark, "view-reports")
+    write_partitioned_parquet(mo.compared_video_days(t.summary_items, t.device_items, t.view_items), f"{out}/compared")
+    compared = spark.read.parquet(f"{out}/compared")
+    write_partitioned_parquet(mo.differing_video_days(compared), f"{out}/differing", sort=mo.VIDEO_DAY)
+    return mo.reconcile_view_reports(compared)
+
+
+def view_alerts(spark, root):
+    """Every channel's days against their usual views; stores the missing days, spikes and drops as CSV."""
+    out = run_dir(spark, "view-alerts")
+    write_partitioned_parquet(mo.view_alerts(_d(spark, root)), f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    write_csv(days.where(F.col("status").isin("missing", "spike", "drop")), f"{out}/alerts", sort=("date", "channel"))
+    return days
+
+
+def webcast_reach(spark, root):
+    t = _t(spark, root)
+    attendance = pt.webcast_attendance(t.webcasts, t.webcast_sessions)
+    return rc.webcast_reach(attendance, pt.portal_video_daily(t.portal_videos, t.portal_stats), as_of=AS_OF)
+
+
+def backfill_daily_history(spark, root):
+    """Fill gaps of a newly stored daily table from the older log; return its rows with their source."""
+    t, out = _t(spark, root), run_dir(spark, "backfill")
+    jobs.store_daily_facts(spark, t, f"{out}/daily")
+    return jobs.backfill_daily_history(spark, f"{out}/daily", t.daily_log, catalog_table(t), t.accounts, out).select(
+        "account_id", "video_id", "date", "channel", "name", "video_view", "video_impression", "engagement_score",
+        "video_engagement_100", "video_seconds_viewed", "source",
+    )
+
+
 def executive_insights_report(spark, root):
     """KPIs, trends, funnel, channels, content and recommendations in one run, written as a long report."""
     return insights.executive_insights_report(spark, _d(spark, root), run_dir(spark, "insights"), as_of=AS_OF)
