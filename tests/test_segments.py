@@ -68,3 +68,16 @@ def test_programs_are_held_against_the_other_videos_of_their_quarter(spark):
     }
     late = segments.training_below_target(videos).collect()
     assert [(r.video_id, r.completion, r.owner_email) for r in late] == [("w", 50.0, "w@example.org")]
+
+
+def test_cube_counts_a_video_once_per_group_without_grouping_by_video(spark):
+    daily = _rows(
+        spark, ("v", "2025-01-01", "A", "D", None, 1, 1), ("v", "2025-01-01", "B", "D", None, 1, 1),
+        ("v", "2025-01-02", "B", "E", None, 1, 1), ("w", "2025-01-01", "B", None, None, 1, 1),
+    )
+    cube = segments.audience_cube(daily)
+    videos = {(r.level, r.day and r.day.day, r.channel, r.division): r.videos for r in cube.collect()}
+    assert videos["all", None, None, None] == 2 and videos["division", None, None, "D"] == 1
+    assert videos["day", 1, None, None] == 2 and videos["channel", None, "B", None] == 2
+    grouped = [x for x in cube._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(key" in x]
+    assert grouped and not any("video_id" in x.split("functions=")[0] for x in grouped)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,24 +38,35 @@ def audience_cube(daily: DataFrame) -> DataFrame:
 
     ``level`` names the subset (``all`` for the empty one); dimensions outside it are
     NULL, while a NULL value inside it is a group of its own. Rows are dealt by video
-    first: a video's rows of one group then meet in one task, and distinct videos
-    are counted by adding up, without a second shuffle of sixteen times the rows.
+    first. A video counts in a group at its first row there, which the places (channel,
+    division and region) of its earlier rows tell. So distinct videos are counted by adding
+    up, and a task holds an entry for each group, not for each video of each group.
     """
     levels = [c for n in range(len(CUBE_DIMENSIONS) + 1) for c in combinations(CUBE_DIMENSIONS, n)]
     sums = ["video_view", "video_seconds_viewed", *[f"views_{d}" for d in DEVICES], *[f"video_engagement_{m}" for m in MILESTONES.values()]]
     rows = daily.where(F.col("video_view") > 0).withColumnRenamed("date", "day").select("video_id", *CUBE_DIMENSIONS, *sums)
+    places = CUBE_DIMENSIONS[1:]
+    earlier = Window.orderBy(*places, "day").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.repartition("video_id")
+    for name, within in (("_of_video", ["video_id"]), ("_of_day", ["video_id", "day"])):
+        rows = rows.withColumn(name, F.collect_set(F.struct(*places)).over(earlier.partitionBy(*within)))
+
+    def first(level: Sequence[str]) -> Column:
+        """1 at a video's first row in its group of ``level``, else 0."""
+        same = lambda e: reduce(and_, [e[c].eqNullSafe(F.col(c)) for c in level if c != "day"], F.lit(True))
+        return F.when(F.exists("_of_day" if "day" in level else "_of_video", same), 0).otherwise(1)
+
     groups = F.array(*[
         F.struct(
             F.lit(",".join(level) or "all").alias("level"),
+            first(level).alias("first"),
             *[(F.col(c) if c in level else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in CUBE_DIMENSIONS],
         )
         for level in levels
     ])
-    repeated = rows.repartition("video_id").select("video_id", *sums, F.inline(groups))
     keys = ["level", *CUBE_DIMENSIONS]
-    videos = repeated.groupBy(*keys, "video_id").agg(*[F.sum(c).alias(c) for c in sums], F.count("*").alias("rows"))
-    cube = videos.groupBy(*keys).agg(
-        F.count("*").alias("videos"), views_sum().alias("views"), *[F.sum(c).alias(c) for c in (*sums[1:], "rows")]
+    cube = rows.select(*sums, F.inline(groups)).groupBy(*keys).agg(
+        F.sum("first").alias("videos"), views_sum().alias("views"), *[F.sum(c).alias(c) for c in sums[1:]], F.count("*").alias("rows")
     )
     return cube.select(
         *keys, "videos", "views", (F.col("video_seconds_viewed") / F.lit(3600.0)).alias("watch_hours"),
