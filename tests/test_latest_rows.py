@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from vidlytics.operators import facts
 from vidlytics.operators.incremental import merge_shards
 
 
@@ -13,3 +14,12 @@ def test_merged_shards_leave_out_columns_that_are_not_read(spark, scratch):
     merged = merge_shards(target, shards, ("id",)).select("id", "a")
     assert sorted(map(tuple, merged.collect())) == [("x", 3), ("y", 1), ("z", 3)]
     assert "unread" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_day_of_each_video_comes_from_its_last_fetch(spark):
+    items = spark.createDataFrame(
+        [("a", "v", "2025-01-02", 1, 5), ("a", "v", "2025-01-02", 2, 4), ("a", "v", "2025-01-01", 3, 9),
+         ("b", "v", "2025-01-01", 1, 1), ("a", "v", "no day", 9, 9), ("a", "", "2025-01-03", 1, 1)],
+        "account_id string, video_id string, date string, fetched_at long, video_view long",
+    )
+    assert sorted(map(tuple, facts.latest_days(items).collect())) == [("a", "v", "2025-01-02", 2, 4), ("b", "v", "2025-01-01", 1, 1)]
