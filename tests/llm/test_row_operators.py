@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from rows import ODD, frame
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from vidlytics.llm.common import texts_of, tokenizer_path
 from vidlytics.llm.personal_data import find_personal_data, personal_data_digest
 from vidlytics.llm.quality import judge
-from vidlytics.llm.sequences import crc32_of, document_digests, read_sequence, write_sequences
+from vidlytics.llm.sequences import UnitEncoder, crc32_of, document_digests, read_sequence, write_sequences
 from vidlytics.llm.token_counts import count_tokens
 
 # Made-up personal data for the tests.
@@ -157,6 +158,25 @@ def test_sequences_round_trip(docs, scratch):
     assert ids[:n].tolist() == stream[:n] and mask.sum() == n and len(ids) == 2048
 
 
+def test_new_words_go_to_the_tokenizer_together():
+    file = tokenizer_path("byte_bpe_50k.json")
+    library, encoder, given = Tokenizer.from_file(file), UnitEncoder(file), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    # Made-up words, some of which hold a special string, end in white space or have letters of several bytes.
+    words = [f"w{i * 7919}" + ("<|endoftext|>" if i % 500 == 7 else "\u00e9x" if i % 9 == 0 else "\t" if i % 300 == 5 else "") for i in range(3000)]
+    texts = [" ".join(words[:2000]), " ".join(words[2000:]), "", "a  b\n\n c "]
+    ids, counts = encoder(pa.array(texts), 0)
+    want = [[*x.ids, 0] for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert ids.tolist() == [i for x in want for i in x] and counts.tolist() == [*map(len, want)]
+    assert len(given) < 1000
+
+
 def test_empty_tables(spark, scratch):
     empty = frame(spark, [])
     assert personal_data_digest(empty).count() == judge(empty).count() == count_tokens(empty, tokenizer_path("word_bpe_49k.json")).count() == 0

@@ -33,6 +33,7 @@ BATCH_SEQUENCES = 256
 MOST_KNOWN = 150_000  # words whose ids a Python process remembers; as many older ones stay with them
 LONGEST_KNOWN = 40  # bytes of the longest of them
 AT_ONCE = 5_000  # words that the tokenizer gets at once, as its results are large
+JOINED = 100  # of them in one text, as each text costs the tokenizer time of its own
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 # White space as the split patterns of byte-level tokenizers see it: bytes of one, and the last bytes of two or three with those before.
@@ -69,6 +70,35 @@ class UnitEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 65536 else "<u4")
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        # Bytes that each id stands for: a byte-level token has one character for each.
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), np.int64)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        if max(vocabulary.values(), default=-1) < len(self.widths):
+            self.widths[[*vocabulary.values()]] = [*map(len, vocabulary)]
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        coded = self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
+        return [np.array(x.ids, self.kind) for x in coded]
+
+    def _encode_joined(self, units: list[bytes]) -> list[bytes]:
+        """Ids of units that begin with a space and end in a visible ASCII character.
+
+        Many make one text, whose ids are told apart by the bytes they stand for. Where
+        those do not add up to the units, as with a special string, each is encoded alone.
+        """
+        groups = [units[k : k + JOINED] for k in range(0, len(units), JOINED)]
+        out: list[bytes] = []
+        for group, ids in zip(groups, self._encode([b"".join(x) for x in groups]), strict=True):
+            widths = self.widths[ids]
+            ends, edges = np.cumsum(widths), np.cumsum([*map(len, group)])
+            cuts = np.searchsorted(ends, edges)
+            if widths.all() and ends[-1] == edges[-1] and (ends[cuts] == edges).all():
+                data, size = ids.tobytes(), self.kind.itemsize
+                places = [0, *((cuts + 1) * size).tolist()]
+                out += [data[i:j] for i, j in zip(places, places[1:])]
+            else:
+                out += [x.tobytes() for x in self._encode(group)]
+        return out
 
     def _ids(self, units: list[bytes]) -> list[bytes]:
         """Little-endian ids of each unit, in the smallest type that holds the vocabulary."""
@@ -77,10 +107,13 @@ class UnitEncoder:
         found = [self.known.get(x) or self.older.get(x) for x in units]
         new = [i for i, x in enumerate(found) if x is None]
         for part in (new[k : k + AT_ONCE] for k in range(0, len(new), AT_ONCE)):
-            for i, code in zip(part, self.tokenizer.encode_batch_fast([units[i].decode() for i in part], add_special_tokens=False), strict=True):
-                found[i] = np.array(code.ids, self.kind).tobytes()
+            plain = [i for i in part if units[i][0] == 0x20 and 0x20 < units[i][-1] < 0x7F]
+            others = [i for i in part if not (units[i][0] == 0x20 and 0x20 < units[i][-1] < 0x7F)]
+            codes = [*self._encode_joined([units[i] for i in plain]), *(x.tobytes() for x in self._encode([units[i] for i in others]))]
+            for i, code in zip(plain + others, codes, strict=True):
+                found[i] = code
                 if len(units[i]) <= LONGEST_KNOWN:
-                    self.known[units[i]] = found[i]
+                    self.known[units[i]] = code
         return found
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
