@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,16 @@ def test_the_report_counts_the_rows_it_writes(spark, tables, scratch):
     assert jobs.write_report_csv(daily.limit(0), tables.accounts, f"{scratch}/empty").collect() == []
 
 
+def test_report_files_take_less_room_than_their_rows(spark, tables, scratch):
+    daily = daily_table(tables)
+    jobs.write_report_csv(daily, tables.accounts, f"{scratch}/small")
+    jobs.write_report_csv(daily, tables.accounts, f"{scratch}/plain", codec="none")
+    small, plain = (list(Path(scratch, x).rglob("part-*")) for x in ("small", "plain"))
+    assert 3 * sum(f.stat().st_size for f in small) < sum(f.stat().st_size for f in plain)
+    options = {"header": True, "multiLine": True, "escape": '"'}
+    _same(spark.read.options(**options).csv(f"{scratch}/small"), spark.read.options(**options).csv(f"{scratch}/plain"))
+
+
 def test_gaps_are_filled_from_the_log_once(spark, tables, scratch):
     table = f"{scratch}/daily"
     before = jobs.store_daily_facts(spark, tables, table, RUN_TIME).count()
