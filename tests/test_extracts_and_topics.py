@@ -68,6 +68,15 @@ def test_webcast_counts_become_long_rows(spark, attendance):
     assert {(r.label, r.attendee_total) for r in rows if r.attendee_total == 2} == {("apac", 2)}
 
 
+def test_ranges_are_dealt_out_before_they_become_days(spark):
+    pairs = "array<struct<key string, value long>>"
+    stats = spark.createDataFrame([], f"video_id string, range_start string, total_views_by_day {pairs}, device_counts {pairs}, browser_counts {pairs}")
+    videos = spark.createDataFrame([], "id string, title string, duration long, comment_count long, score double, when_uploaded string, "
+                                   "last_viewed string, when_published string, uploaded_by string, tags array<string>, playback_url string")
+    plan = portal.portal_video_daily(videos, stats)._jdf.queryExecution().analyzed().toString()
+    assert "Repartition" in plan[plan.index("Generate") :]  # what comes later in the text runs first
+
+
 def test_attendance_counts_events_without_a_topic(spark, attendance):
     labels = spark.createDataFrame([("e", "Strategy")], "event_id string, category string")
     got = {(r.zone, r.category): (r.attendees, r.events) for r in portal.attendance_by_zone_category(attendance[2], labels).collect()}
