@@ -77,6 +77,17 @@ def test_ranges_are_dealt_out_before_they_become_days(spark):
     assert "Repartition" in plan[plan.index("Generate") :]  # what comes later in the text runs first
 
 
+def test_recordings_take_the_totals_of_their_first_day(spark):
+    columns = (*portal.VIDEO_DEVICE_COLUMNS, *portal.VIDEO_BROWSER_COLUMNS)
+    days = [("v", "2025-01-02", 5, 9), ("v", "2025-01-01", 1, None), ("w", "2025-01-03", 2, 7)]
+    video = spark.createDataFrame(days, "video_id string, day string, views long, n long").selectExpr(
+        "video_id", "date(day) date", "views", "1L duration", "timestamp(day) last_viewed", "timestamp(day) when_published", *[f"n {c}" for c in columns],
+    )
+    stats = portal.recorded_video_stats(video)
+    assert {r.video_id: (r.v_views, r.v_device_desktop, r.v_browser_other) for r in stats.collect()} == {"v": (6, None, None), "w": (2, 7, 7)}
+    assert "SortAggregate" not in stats._jdf.queryExecution().executedPlan().toString()  # which would hold all daily rows of a task
+
+
 def test_attendance_counts_events_without_a_topic(spark, attendance):
     labels = spark.createDataFrame([("e", "Strategy")], "event_id string, category string")
     got = {(r.zone, r.category): (r.attendees, r.events) for r in portal.attendance_by_zone_category(attendance[2], labels).collect()}
