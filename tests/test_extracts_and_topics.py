@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from vidlytics.operators import portal, quality, topics
 
@@ -108,6 +110,20 @@ def test_topics_are_named_by_their_heaviest_terms(spark):
     assert named["3"] == named["4"] == (topics.UNCATEGORIZED, topics.UNCATEGORIZED)
 
 
+def test_numbers_of_topics_are_tried_at_the_same_time(spark, monkeypatch):
+    together, fit = Barrier(2, timeout=60), KMeans.fit
+
+    def fit_beside_another(self, *args):
+        together.wait()
+        return fit(self, *args)
+
+    monkeypatch.setattr(KMeans, "fit", fit_beside_another)
+    titles = [("1", "Budget Strategy"), ("2", "Budget Strategy"), ("3", "Summer Party"), ("4", "Summer Party")]
+    rows = topics.cluster_titles(spark.createDataFrame(titles, "id string, title string").coalesce(1), restarts=1).collect()
+    cluster = {r.event_id: r.cluster for r in rows}
+    assert {r.k for r in rows} == {2} and cluster["1"] == cluster["2"] != cluster["3"] == cluster["4"]
+
+
 def test_title_search_ranks_by_likeness_then_views(spark):
     rows = [("1", "Town Hall", "A", 1, 2.0), ("1", "Town Hall", "A", 2, 4.0), ("2", "town hall", "A", 9, 1.0), ("3", "Budget", "A", 99, 1.0), ("4", None, "A", 9, 1.0), ("5", "Town Hill", "A", 50, 1.0)]
     daily = spark.createDataFrame(rows, "video_id string, name string, channel string, video_view long, engagement_score double")
