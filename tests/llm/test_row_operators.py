@@ -177,6 +177,38 @@ def test_new_words_go_to_the_tokenizer_together():
     assert len(given) < 1000
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    file = tokenizer_path("byte_bpe_50k.json")
+    library, encoder, given = Tokenizer.from_file(file), UnitEncoder(file), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    # Made-up words, each with several marks, and places where marks, apostrophes, digits and special strings meet.
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    texts = [" " + " ".join(w + mark for w in words) for mark in ("", ",", ".", "!?", ";")]
+    odd = ["don't. it's, U.S.'s x.'sa 3.14,15 a...b c?!'ll", "end.<|endoftext|>,a<|endoftext|>. \u00e9.\u00e9, a.\u00e9", ".a,", "a,\n\n b.\u3000c: d:\te", None]
+    for part in (texts, odd):
+        ids, counts = encoder(pa.array(part), 0)
+        want = [[*x.ids, 0] for x in library.encode_batch([t or "" for t in part], add_special_tokens=False)]
+        assert ids.tolist() == [i for x in want for i in x] and counts.tolist() == [*map(len, want)]
+        if part is texts:
+            assert sum(map(len, given)) < 1.1 * len(texts[0])
+
+
+def test_words_in_use_stay_known(monkeypatch):
+    monkeypatch.setattr("vidlytics.llm.sequences.MOST_KNOWN", 50)
+    encoder, given = UnitEncoder(tokenizer_path("byte_bpe_50k.json")), []
+    encode = encoder._encode
+    encoder._encode = lambda units: given.extend(units) or encode(units)
+    for i in range(5):  # made-up words: one that each text has, and 60 new ones
+        encoder(pa.array([" always" + "".join(f" n{i}x{k}" for k in range(60))]), 0)
+    assert b"".join(given).count(b" always") == 1
+
+
 def test_empty_tables(spark, scratch):
     empty = frame(spark, [])
     assert personal_data_digest(empty).count() == judge(empty).count() == count_tokens(empty, tokenizer_path("word_bpe_49k.json")).count() == 0

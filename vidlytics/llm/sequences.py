@@ -30,7 +30,7 @@ from vidlytics.session import run_dir
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
-MOST_KNOWN = 150_000  # words whose ids a Python process remembers; as many older ones stay with them
+MOST_KNOWN = 300_000  # words whose ids a Python process remembers; as many older ones stay with them
 LONGEST_KNOWN = 40  # bytes of the longest of them
 AT_ONCE = 5_000  # words that the tokenizer gets at once, as its results are large
 JOINED = 100  # of them in one text, as each text costs the tokenizer time of its own
@@ -40,12 +40,17 @@ INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 _BLANK = np.isin(np.arange(256), [*range(9, 14), *range(0x1C, 0x21)])
 _WIDE = np.zeros(1 << 24, bool)
 _WIDE[[int.from_bytes(chr(c).encode()) for c in (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]] = True
+# Signs that never share a token with a letter or digit before them. An apostrophe may.
+_SIGN = np.isin(np.arange(256), [*b".,;:!?"])
+_LETTER = np.isin(np.arange(256), [*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"])
 
 
 def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts may be cut without a change of their ids: at their starts, and where white space begins.
+    """Where texts may be cut without a change of their ids: at their starts, where white space begins, and before
+    a punctuation mark that ends a word.
 
-    No token spans the place where a space follows something else.
+    No token spans the place where a space follows something else, or a mark a letter. So a word is the same
+    unit with and without a comma after it.
     """
     blank = _BLANK[data]
     begins = np.zeros(len(data), bool)
@@ -53,6 +58,7 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     after = np.flatnonzero(begins[3:] & (data[2:-1] >= 0x80)) + 3  # what comes before may be a wide space
     a, b, c = (data[after - k].astype(np.int64) for k in (3, 2, 1))
     begins[after[_WIDE[a << 16 | b << 8 | c] | ((b == 0xC2) & ((c == 0x85) | (c == 0xA0)))]] = False
+    begins[1:] |= _SIGN[data[1:]] & _LETTER[data[:-1]]
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(begins)
 
@@ -81,7 +87,7 @@ class UnitEncoder:
         return [np.array(x.ids, self.kind) for x in coded]
 
     def _encode_joined(self, units: list[bytes]) -> list[bytes]:
-        """Ids of units that begin with a space and end in a visible ASCII character.
+        """Ids of units that begin with white space and end in a visible ASCII character.
 
         Many make one text, whose ids are told apart by the bytes they stand for. Where
         those do not add up to the units, as with a special string, each is encoded alone.
@@ -104,11 +110,15 @@ class UnitEncoder:
         """Little-endian ids of each unit, in the smallest type that holds the vocabulary."""
         if len(self.known) > MOST_KNOWN:
             self.known, self.older = {}, self.known
-        found = [self.known.get(x) or self.older.get(x) for x in units]
-        new = [i for i, x in enumerate(found) if x is None]
+        found, new = [*map(self.known.get, units)], []
+        for i in [i for i, x in enumerate(found) if x is None]:
+            if code := self.older.get(units[i]):
+                found[i] = self.known[units[i]] = code  # words still in use outlive the older ones
+            else:
+                new.append(i)
         for part in (new[k : k + AT_ONCE] for k in range(0, len(new), AT_ONCE)):
-            plain = [i for i in part if units[i][0] == 0x20 and 0x20 < units[i][-1] < 0x7F]
-            others = [i for i in part if not (units[i][0] == 0x20 and 0x20 < units[i][-1] < 0x7F)]
+            plain = [i for i in part if units[i][:1].isspace() and 0x20 < units[i][-1] < 0x7F]
+            others = [i for i in part if not (units[i][:1].isspace() and 0x20 < units[i][-1] < 0x7F)]
             codes = [*self._encode_joined([units[i] for i in plain]), *(x.tobytes() for x in self._encode([units[i] for i in others]))]
             for i, code in zip(plain + others, codes, strict=True):
                 found[i] = code
@@ -122,7 +132,7 @@ class UnitEncoder:
         starts = unit_starts(data, offsets)
         edges = pa.array(np.append(starts, len(data)))
         coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, edges.buffers()[1], pa.py_buffer(data)]).dictionary_encode()
-        ids = [*self._ids(coded.dictionary.to_pylist()), np.array([end_id], self.kind).tobytes()]
+        ids = [*self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), np.array([end_id], self.kind).tobytes()]
         flat, sizes = np.frombuffer(b"".join(ids), self.kind), np.array([*map(len, ids)]) // self.kind.itemsize
         ends = np.searchsorted(starts, offsets[1:])
         order = np.insert(coded.indices.to_numpy(), ends, len(ids) - 1)
